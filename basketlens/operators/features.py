@@ -182,3 +182,6 @@ NOTEBOOK_FEATURES_SQL = (
 ACTIVE_CUSTOMERS_SQL = _WINDOWS_CTE + "SELECT customer_id FROM targ"
 CHURNED_CUSTOMERS_SQL = _WINDOWS_CTE + "SELECT customer_id FROM feat WHERE is_churn = 1"
 RETAINED_CUSTOMERS_SQL = _WINDOWS_CTE + "SELECT customer_id FROM feat WHERE is_churn = 0"
+RULE_PREDICTIONS_SQL = (
+    _WINDOWS_CTE + "SELECT customer_id, is_churn, CASE WHEN recency > 60 THEN 1 ELSE 0 END AS prediction FROM feat"
+)

@@ -50,6 +50,16 @@ def positive_rfm(rfm_table: DataFrame) -> DataFrame:
     return rfm_table.where((F.col("monetary") > 0) & (F.col("frequency") > 0))
 
 
+def with_logs(rfm_table: DataFrame) -> DataFrame:
+    """Kept buyers (positive spend, some invoice) with raw and log values."""
+    return positive_rfm(rfm_table).select(
+        *rfm_table.columns,
+        F.log1p(F.col("recency").cast("double")).alias("recency_log"),
+        F.log1p(F.col("frequency").cast("double")).alias("frequency_log"),
+        F.log1p("monetary").alias("monetary_log"),
+    )
+
+
 def log_rfm(rfm_table: DataFrame) -> DataFrame:
     """ln(1 + x) of recency, frequency and monetary, kept buyers only."""
     return positive_rfm(rfm_table).select(
