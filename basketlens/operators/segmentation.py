@@ -15,6 +15,7 @@ Only model-sized data (k centres, k profile rows) ever reaches the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -172,6 +173,7 @@ def kmeans_fit(
     max_iter: int = DEFAULT_MAX_ITER,
     tol: float = DEFAULT_TOL,
     partitions: int | None = None,
+    parallel_starts: int = 4,
 ) -> KMeansResult:
     """Best of ``restarts`` seeded k-means fits (seeds ``seed`` .. ``seed + restarts - 1``).
 
@@ -189,16 +191,23 @@ def kmeans_fit(
             )
             centre, _, cost = lloyd_finish(points, means, cols)
             return KMeansResult(1, centre, cost, [cost] * restarts, 0)
-        results = []
-        for i in range(restarts):
+        prepared.count()
+
+        def one_start(i: int):
             model = KMeans(
                 k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features", initMode="k-means||"
             ).fit(prepared)
             centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
             while len(centres) < k:
                 centres.append(centres[-1])
-            final, sizes, cost = lloyd_finish(points, centres, cols)
-            results.append((cost, final, sizes))
+            return lloyd_finish(points, centres, cols)
+
+        # Starts are independent Spark jobs; submitting them from a few driver
+        # threads lets the scheduler interleave their small stages.  Each
+        # start's result depends only on its seed.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, restarts))) as pool:
+            finished = list(pool.map(one_start, range(restarts)))
+        results = [(cost, final, sizes) for final, sizes, cost in finished]
         costs = [r[0] for r in results]
         best = min(range(len(results)), key=lambda j: (costs[j], j))
         return KMeansResult(k, results[best][1], costs[best], costs, best)
