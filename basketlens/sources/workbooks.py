@@ -202,14 +202,15 @@ def _number(name: str, dtype: str) -> Column:
     return F.coalesce(F.col(f"{name}__n"), F.col(f"{name}__s")).try_cast(dtype)
 
 
-_EPOCH_1900 = F.lit("1899-12-30 00:00:00").cast("timestamp_ntz")
+# Day 0 of spreadsheet serial dates.
+SERIAL_EPOCH = "1899-12-30 00:00:00"
 
 
 def _serial_date(name: str) -> Column:
     """Day number since 1899-12-30 (fraction = time of day), to the nearest second."""
     days = _number(name, "double")
     seconds = F.round(days * F.lit(86400.0), 0).cast("decimal(18,0)")
-    return _EPOCH_1900 + F.make_dt_interval(secs=seconds)
+    return F.lit(SERIAL_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
