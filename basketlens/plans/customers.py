@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import anchors, features, profile
+from basketlens.operators import adjust, anchors, features, profile
 from basketlens.operators import rfm as rfm_ops
 from basketlens.plans.common import clean_lines
 
@@ -103,3 +103,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall churn rate of buyers with history, with percentage text."""
     return profile.churn_rate(features.churn_labels(clean_lines(spark, data_dir)))
+
+
+def adjust_inflation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines in latest-month money, with high outliers capped and flagged."""
+    return adjust.adjust_lines(clean_lines(spark, data_dir))
