@@ -44,7 +44,7 @@ def fit_boosted(split: DataFrame, feature_cols: list[str] = NOTEBOOK, params: di
     return churn_models.fit(churn_models.boosted_pipeline(feature_cols, **p), train)
 
 
-def test_predictions(model: PipelineModel, split: DataFrame) -> DataFrame:
+def holdout_predictions(model: PipelineModel, split: DataFrame) -> DataFrame:
     test = split.where(F.col("is_test"))
     return churn_models.score(model, test).select("customer_id", "is_churn", "probability", "prediction")
 
@@ -88,7 +88,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced random forest scored on the hold-out buyers."""
     split = notebook_split(clean_lines(spark, data_dir))
-    return test_predictions(fit_forest(split), split)
+    return holdout_predictions(fit_forest(split), split)
 
 
 def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +111,12 @@ def boosted_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned boosted trees scored on the hold-out buyers; the model is saved."""
     split, model, path = tuned_boosted(clean_lines(spark, data_dir))
     log.info("tuned churn model saved to %s", path)
-    return test_predictions(model, split)
+    return holdout_predictions(model, split)
 
 
 def boosted_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     split = notebook_split(clean_lines(spark, data_dir))
-    return metrics.classification_report(test_predictions(fit_boosted(split), split))
+    return metrics.classification_report(holdout_predictions(fit_boosted(split), split))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +135,12 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model, path = tuned_boosted(clean_lines(spark, data_dir))
     sinks.save_model(model, path)  # saving again over the same path replaces it
     reloaded = sinks.load_model(path)
-    before = test_predictions(model, split).select(
+    before = holdout_predictions(model, split).select(
         "customer_id",
         F.col("probability").alias("probability_fitted"),
         F.col("prediction").alias("prediction_fitted"),
     )
-    after = test_predictions(reloaded, split).select(
+    after = holdout_predictions(reloaded, split).select(
         "customer_id",
         F.col("probability").alias("probability_reloaded"),
         F.col("prediction").alias("prediction_reloaded"),
@@ -152,7 +152,7 @@ def boosted_model_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training script's boosted model on four features, hold-out scores."""
     split = split_features(features.script_features(clean_lines(spark, data_dir)))
     model = fit_boosted(split, SCRIPT, churn_models.SCRIPT_BOOSTED_PARAMS)
-    return test_predictions(model, split)
+    return holdout_predictions(model, split)
 
 
 # ------------------------------------------------------------ CSV inputs
@@ -185,7 +185,7 @@ def train_churn_script_model(lines: DataFrame, model_output_path: str) -> DataFr
     log.info("features created; total churn rate %s", rate["churn_rate_text"])
     model = fit_boosted(split, SCRIPT, churn_models.SCRIPT_BOOSTED_PARAMS)
     sinks.save_model(model, model_output_path)
-    return metrics.classification_report(test_predictions(model, split))
+    return metrics.classification_report(holdout_predictions(model, split))
 
 
 def train_churn_script(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +200,8 @@ def compare_models(lines: DataFrame, model_output_path: str) -> DataFrame:
     forest = fit_forest(split)
     boosted = fit_boosted(split)
     sinks.save_model(boosted, model_output_path)
-    f = metrics.headline_scores(test_predictions(forest, split)).select(F.lit("forest").alias("model"), "*")
-    b = metrics.headline_scores(test_predictions(boosted, split)).select(F.lit("boosted").alias("model"), "*")
+    f = metrics.headline_scores(holdout_predictions(forest, split)).select(F.lit("forest").alias("model"), "*")
+    b = metrics.headline_scores(holdout_predictions(boosted, split)).select(F.lit("boosted").alias("model"), "*")
     return f.unionByName(b)
 
 

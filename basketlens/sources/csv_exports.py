@@ -145,15 +145,27 @@ def write_headed_csv(df: DataFrame, path: str, headers: list[tuple[str, str, T.D
     ).csv(path)
 
 
+# Quoted empty fields ("") are read as this marker and turned back into
+# empty strings, because the reader would otherwise fold them into null.
+_EMPTY_MARK = "\u0001"
+
+
 def read_headed_csv(spark: SparkSession, path: str, headers: list[tuple[str, str, T.DataType]] | None = None) -> DataFrame:
-    """Read a folder written by :func:`write_headed_csv` back with declared types."""
+    """Read a folder written by :func:`write_headed_csv` back with declared types.
+
+    Empty fields are null and quoted empty fields are empty strings, so both
+    survive a round trip.
+    """
     spec = headers or CLEAN_LINE_HEADERS
     schema = T.StructType([T.StructField(h, t) for _, h, t in spec])
-    df = (
-        spark.read.options(**_read_options(CLEAN_TIME_FORMAT))
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(path)
-    )
-    return df.select(*[F.col(f"`{h}`").alias(c) for c, h, _ in spec])
+    opts = _read_options(CLEAN_TIME_FORMAT)
+    opts["emptyValue"] = _EMPTY_MARK
+    df = spark.read.options(**opts).option("header", "true").option("enforceSchema", "false").schema(schema).csv(path)
+
+    def restore(c: str, h: str, t: T.DataType):
+        col = F.col(f"`{h}`")
+        if isinstance(t, T.StringType):
+            col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
+        return col.alias(c)
+
+    return df.select(*[restore(c, h, t) for c, h, t in spec])
