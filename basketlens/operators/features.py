@@ -59,9 +59,13 @@ def customer_windows(
     avg_line_total, is_churn.
     """
     inv = invoice_rollup(clean, total_col)
-    c = cutoff if cutoff is not None else shift_days(latest(inv, "invoice_ts"), -days)
+    cut = cutoff if cutoff is not None else shift_days(latest(inv, "invoice_ts"), -days)
+    # The cutoff is projected once, so the scalar subquery runs once.
+    inv = inv.withColumn("_cutoff", cut)
+    c = F.col("_cutoff")
     hist = F.col("invoice_ts") < c
     per = inv.groupBy("customer_id").agg(
+        F.max("_cutoff").alias("_cutoff"),
         F.min(F.when(hist, F.col("invoice_ts"))).alias("first_ts"),
         F.max(F.when(hist, F.col("invoice_ts"))).alias("last_ts"),
         F.count_distinct(F.when(hist, F.col("invoice"))).alias("frequency"),
@@ -90,8 +94,8 @@ def customer_windows(
 def customer_activity(clean: DataFrame, days: int = CHURN_HORIZON_DAYS) -> DataFrame:
     """One row per buyer: whether it has history and whether it has target lines."""
     inv = invoice_rollup(clean)
-    c = shift_days(latest(inv, "invoice_ts"), -days)
-    hist = F.col("invoice_ts") < c
+    inv = inv.withColumn("_cutoff", shift_days(latest(inv, "invoice_ts"), -days))
+    hist = F.col("invoice_ts") < F.col("_cutoff")
     return inv.groupBy("customer_id").agg(
         F.max(hist).alias("has_history"),
         F.max(~hist).alias("has_target"),

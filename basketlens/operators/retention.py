@@ -101,9 +101,11 @@ def second_purchase_churn(
     buyer table, measured at run time) or splits where one buyer is hot.
     """
     inv = invoice_rollup(clean)
-    c = shift_days(latest(inv, "invoice_ts"), -days)
+    inv = inv.withColumn("_cutoff", shift_days(latest(inv, "invoice_ts"), -days))
+    c = F.col("_cutoff")
     hist = inv.where(F.col("invoice_ts") < c)
     per = inv.groupBy("customer_id").agg(
+        F.max("_cutoff").alias("_cutoff"),
         F.min(F.when(F.col("invoice_ts") < c, F.col("invoice_ts"))).alias("first_ts"),
         F.max(F.when(F.col("invoice_ts") >= c, F.lit(1))).alias("in_target"),
     ).where(F.col("first_ts").isNotNull())

@@ -57,12 +57,13 @@ def standardize(
 ) -> DataFrame:
     """Add z-scores of ``cols`` using ``stats`` (fitted on ``logs`` if absent)."""
     st = stats if stats is not None else scaler_stats(logs, cols)
-    out = logs
+    # All statistics travel in one struct: a single scalar subquery.
+    with_stats = logs.withColumn("_stats", st.select(F.struct(*st.columns)).scalar())
+    zs = []
     for c, z in zip(cols, out_cols):
-        mean = st.select(f"{c}_mean").scalar()
-        std = st.select(f"{c}_std").scalar()
-        out = out.withColumn(z, F.when(std > 0, (F.col(c) - mean) / std).otherwise(F.lit(0.0)))
-    return out
+        mean, std = F.col(f"_stats.{c}_mean"), F.col(f"_stats.{c}_std")
+        zs.append(F.when(std > 0, (F.col(c) - mean) / std).otherwise(F.lit(0.0)).alias(z))
+    return with_stats.select(*logs.columns, *zs)
 
 
 # ------------------------------------------------------ nearest centres
@@ -173,7 +174,7 @@ def kmeans_fit(
     max_iter: int = DEFAULT_MAX_ITER,
     tol: float = DEFAULT_TOL,
     partitions: int | None = None,
-    parallel_starts: int = 4,
+    parallel_starts: int = 10,
 ) -> KMeansResult:
     """Best of ``restarts`` seeded k-means fits (seeds ``seed`` .. ``seed + restarts - 1``).
 
