@@ -93,7 +93,7 @@ def split_clean_and_rejected(raw: DataFrame, clean_path: str, rejected_path: str
     rejected_lines(raw).write.mode("overwrite").parquet(rejected_path)
 
 
-# DuckDB statement of the clean lines, used as a reference in tests.
+# DuckDB statement of the clean lines, used to check the jobs in tests.
 CLEAN_LINES_SQL = """
 SELECT invoice, stock_code, description, quantity, invoice_date AS invoice_ts, price,
        CAST(CAST(trunc(customer_id) AS HUGEINT) AS VARCHAR) AS customer_id,

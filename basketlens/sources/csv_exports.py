@@ -109,7 +109,7 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     ).csv(path)
 
 
-# Clean lines written by the cleaning job: reference headers and our types.
+# Clean lines written by the cleaning job: export-style headers and our types.
 CLEAN_LINE_HEADERS = [
     ("invoice", "Invoice", T.StringType()),
     ("stock_code", "StockCode", T.StringType()),
