@@ -74,7 +74,9 @@ def boosted_pipeline(
         maxDepth=max_depth,
         seed=seed,
         maxBins=max_bins,
-        cacheNodeIds=True,
+        # Node-id caching pays off for deep trees only; boosted trees are
+        # shallow, and caching costs about a third of the fit time there.
+        cacheNodeIds=max_depth > 10,
         checkpointInterval=10,
     )
     if weight:
