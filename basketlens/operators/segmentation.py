@@ -108,10 +108,22 @@ class KMeansResult:
     chosen: int = 0
 
 
+POINTS_PER_PARTITION = 200_000
+
+
 def _prepared(z_points: DataFrame, cols: list[str], partitions: int | None) -> DataFrame:
     """Vectors in a fixed layout: hash-partitioned by key and sorted within
-    partitions, so seeded fits repeat exactly on the same input."""
-    n = partitions or int(z_points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions, so seeded fits repeat exactly on the same input.
+
+    Without an explicit count, partitions hold about ``POINTS_PER_PARTITION``
+    points (at most ``spark.sql.shuffle.partitions``): each k-means
+    iteration is one job, and tiny tasks would cost more than the points.
+    """
+    n = partitions
+    if not n:
+        cap = int(z_points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = z_points.select(F.count(F.lit(1))).first()[0]
+        n = max(1, min(cap, -(-rows // POINTS_PER_PARTITION)))
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(
         z_points.select("customer_id", *cols)
     )
