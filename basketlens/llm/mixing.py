@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MOST_REPEATS = 3
 #: Leading hash bits that make a bucket.
 BUCKET_BITS = 16
+#: Ways into which the documents of each source are split when they meet the plan.
+SALTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -102,7 +104,10 @@ def mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
         .when(F.col("hash") == F.col("last_hash"), F.least("part", "size"))
         .otherwise(0)
     )
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn(
+    # A source's documents are spread over several copies of its row of the plan.
+    salted = plan.withColumn("of_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod("hash", F.lit(SALTS)).cast("int")
+    return rows.join(salted, F.col("source").eqNullSafe(F.col("of")) & (salt == F.col("of_salt"))).withColumn(
         "taken", (F.col("repeats") * F.col("size") + more).cast("long")
     )
 
