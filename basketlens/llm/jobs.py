@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import fingerprints, language_id, mixing, nearest, packing, pages, personal_data, toxicity
+from basketlens.llm import fingerprints, language_id, mixing, nearest, packing, pages, personal_data
+from basketlens.llm import repeated_passages, similar_documents, toxicity
 from basketlens.llm.tables import checkpoint_folder, held_out, table
 
 
@@ -25,6 +26,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.edit_sensitivity(table(spark, data_dir, "documents"))
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more
+    that came earlier."""
+    left = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share 85 per cent of their four-word
+    sequences, directly or through others, for every document."""
+    found = similar_documents.link_documents(table(spark, data_dir, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = table(spark, data_dir, "embeddings")

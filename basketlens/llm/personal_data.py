@@ -140,8 +140,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     the exact patterns) and ``spans`` (those and the spans that contexts add),
     each sorted by start and then by kind as listed in ``KINDS``.
 
-    Returns ``doc_id``, ``base`` and ``spans``; a null text is empty, and
-    repeated rows are kept as they are."""
+    Returns ``doc_id``, ``text_hash``, ``base`` and ``spans``; a null text is
+    empty, and repeated rows are kept as they are."""
     checkpoint_folder(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     order = F.create_map(*[F.lit(x) for i, kind in enumerate(KINDS) for x in (kind, i)])
@@ -159,7 +159,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text", F.concat(*exact.values()).alias("base"), loose.alias("loose"))
         .withColumn("base", ordered(F.col("base")))
         .withColumn("loose", F.filter("loose", lambda x: (F.length(_digits(x["value"])) >= LEAST_DIGITS) & ~covered(x)))
-        .select("doc_id", with_context(F.col("base")).alias("base"), with_context(F.col("loose")).alias("loose"))
+        .select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            with_context(F.col("base")).alias("base"),
+            with_context(F.col("loose")).alias("loose"),
+        )
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -174,10 +179,45 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     plain = F.transform("base", lambda x: F.struct(x["start"], x["end"], x["kind"], x["value"]))
     return found.join(more, "row", "left").select(
-        "row", "doc_id", plain.alias("base"), ordered(F.concat(plain, F.coalesce("more", F.array().cast(_SPAN)))).alias("spans")
+        "doc_id",
+        "text_hash",
+        plain.alias("base"),
+        ordered(F.concat(plain, F.coalesce("more", F.array().cast(_SPAN)))).alias("spans"),
     )
 
 
 def spans_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """The documents with each span of personal data replaced by its kind, as
+    in ``[EMAIL]``.  Spans that overlap are replaced together.  All other
+    columns, and texts without personal data, stay as they are."""
+    found = (
+        find_personal_data(docs)
+        .where(F.size("spans") > 0)
+        .select("doc_id", "text_hash", "spans")
+        .dropDuplicates(["doc_id", "text_hash"])
+    )
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("text").alias("text_hash"))
+    text = F.col("document")["text"]
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def replaced(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        more = F.concat(done["text"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= done["at"], more).otherwise(done["text"]).alias("text"),
+        )
+
+    ended = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    new_text = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, replaced, ended))
+    same = F.col("document.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("rows.text_hash") == F.col("found.text_hash"))
+    return (
+        rows.alias("rows")
+        .join(found.alias("found"), same, "left")
+        .select(*[(new_text if c == "text" else F.col("document")[c]).alias(c) for c in docs.columns])
+    )

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import connected_components
@@ -153,7 +153,9 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     union in common.  Null texts and those without words link with nothing.
 
     Returns for each row of ``docs`` its ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest id that links lead to (its own included)."""
+    ``component_id``, the smallest id that links lead to (its own included),
+    and ``text_hash`` and ``stays``: whether it has the smallest id of all
+    documents that links connect."""
     checkpoint_folder(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     text_hash = F.xxhash64("text").alias("text_hash")
@@ -166,7 +168,7 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         .checkpoint()
     )
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("least_id"), F.first("keys").alias("keys")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("least_id"), F.first("keys").alias("keys")
     )
     keys = nodes.select("node", F.explode("keys").alias("key"))
     least = keys.groupBy("key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -189,7 +191,7 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                 F.xxhash64("family_hash", "row", "column")
             ),
         )
-        .join(nodes.select("node", "first.*"), "node")
+        .join(nodes.select("node", "first.doc_id", "first.text_hash"), "node")
         .drop("groups", "other")
     )
     texts = docs.withColumn("text_hash", text_hash)
@@ -202,9 +204,33 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         .applyInArrow(_compare(width, percent), "a binary, b binary")
     )
     linked_nodes = connected_components(links)
-    least_ids = nodes.select("node", "least_id").join(linked_nodes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    components = least_ids.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    of_node = least_ids.join(components, "root").select("node", "component_id")
+    rooted = nodes.join(linked_nodes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    components = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"), F.min("first").alias("stays"))
+    of_node = rooted.select("node", "root").join(components, "root").drop("root")
+    alone = F.col("node").isNull()
+    is_first = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_hash") == F.col("stays.text_hash"))
     return described.join(of_node, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "text_hash",
+        (alone | is_first).alias("stays"),
+    )
+
+
+def keep_one_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """The documents without those that links connect to one of a smaller id.
+
+    Rows equal in id and text count as one.  All columns stay as they are."""
+    found = link_documents(docs, width, percent).where("stays").select("doc_id", "text_hash").distinct()
+    # Columns of the documents may have any name, so they travel as one.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("text").alias("text_hash"))
+    once = Window.partitionBy("document.doc_id", "text_hash").orderBy(F.lit(0))
+    same = F.col("document.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("rows.text_hash") == F.col("found.text_hash"))
+    return (
+        rows.withColumn("copy", F.row_number().over(once))
+        .where("copy = 1")
+        .alias("rows")
+        .join(found.alias("found"), same, "left_semi")
+        .select("document.*")
     )
