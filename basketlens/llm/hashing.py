@@ -83,9 +83,11 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, also: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions at which words start, and each text's first word (one
-    more entry than texts)."""
+    more entry than texts).  ``also`` marks bytes that start a word anyway."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     gap = separators[data]
@@ -93,16 +95,23 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     before[0] = True
     before[1:] = gap[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(before & ~gap)
+    begin = before & ~gap
+    if also is not None:
+        begin |= also
+    starts = np.flatnonzero(begin)
     return starts, np.searchsorted(starts, offsets)
 
 
 def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, codes: np.ndarray
+    data: np.ndarray,
+    offsets: np.ndarray,
+    separators: np.ndarray,
+    codes: np.ndarray,
+    also: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, each text's first word and the positions at
     which words start."""
-    starts, first = word_starts(data, offsets, separators)
+    starts, first = word_starts(data, offsets, separators, also)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):

@@ -32,10 +32,21 @@ OPEN_WINDOWS = 2048
 CACHED_WORDS = 400_000
 
 _AS_WRITTEN, _ANY_CASE = byte_codes(WHITE_SPACE), byte_codes(WHITE_SPACE, fold_case=True)
+_PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_STOP = np.isin(np.arange(256), [ord("."), ord(",")])
 #: Stands between words that are encoded together.
 _MARK = "\x01"
 
 
+def _stops(data: np.ndarray) -> np.ndarray:
+    """Full stops and commas between an ASCII letter or digit and white space.
+    They are tokens of their own, so the word before them is a known one more
+    often without them."""
+    out = np.zeros(len(data), bool)
+    out[1:-1] = _STOP[data[1:-1]] & _PLAIN[data[:-2]] & WHITE_SPACE[data[2:]]
+    return out
+
+
 class WordEncoder:
     """Token ids of texts under a tokenizer that never joins words across
     white space and folds case, such as BPE with word ends.
@@ -81,7 +92,7 @@ class WordEncoder:
         for _, data, offsets in text_blocks(texts):
             # Names of special tokens hold "<|" and are matched as written.
             codes = _AS_WRITTEN if b"<|" in data.tobytes() else _ANY_CASE
-            hashes, first, starts = word_hashes(data, offsets, WHITE_SPACE, codes)
+            hashes, first, starts = word_hashes(data, offsets, WHITE_SPACE, codes, _stops(data))
             distinct, where, at = np.unique(hashes, return_index=True, return_inverse=True)
             keys, ends = distinct.tolist(), np.append(starts[1:], len(data))
             known = [self.words.get(h) for h in keys]
