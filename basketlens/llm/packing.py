@@ -29,7 +29,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Partly filled windows that a task holds before it pours them together.
 OPEN_WINDOWS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 
 _AS_WRITTEN, _ANY_CASE = byte_codes(WHITE_SPACE), byte_codes(WHITE_SPACE, fold_case=True)
 _PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
