@@ -247,11 +247,10 @@ def identify(texts: DataFrame, text: Column, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language is known: those without a letter go, and
-    those that no learned language codes in fewer than ``UNIFORM_BITS`` bits a
-    byte.  A null ``lang`` is filled in; nothing else changes."""
+    """The documents that have a language: null texts and those without a
+    letter go.  A null ``lang`` is filled in; nothing else changes."""
     found = docs.select(F.struct(*docs.columns).alias("document"), identify(docs, F.col("text"), model).alias("found"))
     lang = F.coalesce(F.col("document")["lang"], F.col("found.lang_pred"))
-    return found.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.bits_per_byte") < UNIFORM_BITS)).select(
+    return found.where(F.col("found.lang_pred") != UNDETERMINED).select(
         *[(lang if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns]
     )
