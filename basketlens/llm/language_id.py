@@ -224,7 +224,6 @@ def identify(texts: DataFrame, text: Column, model: LanguageModel) -> Column:
     shared = texts.sparkSession.sparkContext.broadcast(model)
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def best(column: pa.Array, letters: pa.Array) -> pa.Array:
         model = shared.value
         known = letters.to_numpy(zero_copy_only=False) & bool(model.languages)
@@ -243,7 +242,10 @@ def identify(texts: DataFrame, text: Column, model: LanguageModel) -> Column:
             ["lang_pred", "score", "bits_per_byte"],
         )
 
-    return best(text, has_letter)
+    # Not deterministic for the optimiser only, which would else score a text
+    # again for each use of the result.
+    scored = F.arrow_udf(best, "lang_pred string, score double, bits_per_byte double").asNondeterministic()
+    return scored(text, has_letter)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
