@@ -20,6 +20,11 @@ REJECT_QUANTITY = "non_positive_quantity"
 REJECT_PRICE = "non_positive_price"
 
 
+def _positive(name: str) -> Column:
+    """A plain comparison, which Parquet scans can apply; ``where`` drops nulls."""
+    return F.col(name) > 0
+
+
 def is_sale() -> Column:
     """Positive quantity and positive price; a null in either fails."""
     return F.coalesce((F.col("quantity") > 0) & (F.col("price") > 0), F.lit(False))
@@ -36,7 +41,7 @@ def drop_anonymous(raw: DataFrame) -> DataFrame:
 
 def keep_sales(raw: DataFrame) -> DataFrame:
     """Keep lines with quantity > 0 and price > 0 (nulls fail)."""
-    return raw.where(is_sale())
+    return raw.where(_positive("quantity") & _positive("price"))
 
 
 def with_line_total(raw: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def clean_transactions(raw: DataFrame, time_col: str = "invoice_date") -> DataFr
         else:
             cols.append(F.col(name))
     cols.append(line_total("quantity", "price").alias("total_price"))
-    return raw.where(is_clean()).select(*cols)
+    return raw.where(names_customer("customer_id") & _positive("quantity") & _positive("price")).select(*cols)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

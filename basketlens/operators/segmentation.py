@@ -152,19 +152,20 @@ def _means_and_cost(points: DataFrame, centres: list[tuple[float, ...]], cols: l
     return means, sizes, cost
 
 
-def _close(a: list[tuple[float, ...]], b: list[tuple[float, ...]], tol: float = 1e-12) -> bool:
+def _close(a: list[tuple[float, ...]], b: list[tuple[float, ...]], tol: float = 1e-9) -> bool:
     return all(
         abs(x - y) <= tol * max(1.0, abs(x), abs(y)) for ca, cb in zip(a, b) for x, y in zip(ca, cb)
     )
 
 
 def lloyd_finish(
-    points: DataFrame, centres: list[tuple[float, ...]], cols: list[str] = Z_COLUMNS, max_steps: int = 100
+    points: DataFrame, centres: list[tuple[float, ...]], cols: list[str] = Z_COLUMNS, max_steps: int = 1000
 ) -> tuple[list[tuple[float, ...]], list[int], float]:
     """Lloyd steps until each centre is the mean of the points nearest it.
 
     Each step is one aggregation (k rows to the driver).  Returns the final
-    centres, cluster sizes and the within-cluster sum of squares.
+    centres, cluster sizes and the within-cluster sum of squares.  Raises an
+    error if the centres still move after ``max_steps``.
     """
     current = [tuple(float(v) for v in c) for c in centres]
     sizes: list[int] = []
@@ -174,7 +175,7 @@ def lloyd_finish(
         if _close(means, current):
             return current, sizes, cost
         current = means
-    return current, sizes, cost
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
 
 
 def kmeans_fit(

@@ -172,6 +172,9 @@ def _decode_files(sheet: str):
                                 for j, (_, text) in cells.items()
                                 if text in HEADER_COLUMNS
                             }
+                            missing = [h for h, name in HEADER_COLUMNS.items() if name not in header.values()]
+                            if missing:
+                                raise ValueError(f"{path}: sheet {sheet!r} has no column {', '.join(missing)}")
                             continue
                         if not cells:
                             continue
@@ -199,7 +202,12 @@ def _integer_text(name: str) -> Column:
 
 
 def _number(name: str, dtype: str) -> Column:
-    return F.coalesce(F.col(f"{name}__n"), F.col(f"{name}__s")).try_cast(dtype)
+    """The number in a cell.  Blank text is missing; other text that is not a
+    number is an error, so that no line is lost unseen."""
+    value = F.coalesce(F.col(f"{name}__n"), F.col(f"{name}__s"))
+    number = value.try_cast(dtype)
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), value)).cast(dtype)
+    return F.when(number.isNotNull() | (F.coalesce(F.trim(value), F.lit("")) == ""), number).otherwise(unreadable)
 
 
 # Day 0 of spreadsheet serial dates.

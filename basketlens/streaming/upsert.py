@@ -41,7 +41,9 @@ def _commits(spark: SparkSession, store_dir: str) -> list[dict]:
     """Committed merges in version order (one small row per merged batch)."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{store_dir}/commits").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable log is not an empty one
+            raise
         return []
     return sorted(({"batch": r["batch"], "version": r["version"]} for r in rows), key=lambda c: c["version"])
 
