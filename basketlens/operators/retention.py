@@ -95,37 +95,60 @@ def second_purchase_churn(
 
     Per buyer with history, f is its first history purchase; buyers with
     f > C - 45 days are left out (observed too briefly).  The flag is true
-    when a history line falls in (f, f + 45 days].  Plan: the first purchase
-    is a per-buyer aggregate; the flag needs each buyer's invoices compared
-    with f, a join on buyer that adaptive execution either broadcasts (small
-    buyer table, measured at run time) or splits where one buyer is hot.
+    when a history line falls in (f, f + 45 days].
+
+    Lines are first reduced to each buyer's earliest and latest time of a day,
+    which decide the flag as well as all times do.  So what meets for one
+    buyer is bounded by the days covered, however many lines it has.
     """
-    inv = invoice_rollup(clean)
-    inv = inv.withColumn("_cutoff", shift_days(latest(inv, "invoice_ts"), -days))
-    c = F.col("_cutoff")
-    hist = inv.where(F.col("invoice_ts") < c)
-    per = inv.groupBy("customer_id").agg(
-        F.max("_cutoff").alias("_cutoff"),
-        F.min(F.when(F.col("invoice_ts") < c, F.col("invoice_ts"))).alias("first_ts"),
-        F.max(F.when(F.col("invoice_ts") >= c, F.lit(1))).alias("in_target"),
-    ).where(F.col("first_ts").isNotNull())
-    observed = per.where(F.col("first_ts") <= shift_days(c, -window_days))
-    again = (
-        hist.select("customer_id", "invoice_ts")
-        .join(observed.select("customer_id", "first_ts"), "customer_id")
-        .where((F.col("invoice_ts") > F.col("first_ts")) & (F.col("invoice_ts") <= shift_days("first_ts", window_days)))
-        .select("customer_id")
-        .distinct()
-        .withColumn("again", F.lit(True))
+    cutoff = shift_days(latest(clean, "invoice_ts"), -days)
+    by_day = (
+        clean.select("customer_id", "invoice_ts", (F.col("invoice_ts") < cutoff).alias("is_history"))
+        .groupBy("customer_id", "is_history", F.col("invoice_ts").cast("date").alias("day"))
+        .agg(F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last"))
+    )
+    history = F.col("is_history")
+    buyers = by_day.groupBy("customer_id").agg(
+        F.min(F.when(history, F.col("first"))).alias("first_ts"),
+        F.collect_list(F.when(history, F.array("first", "last"))).alias("times"),
+        F.min(F.when(history, 1).otherwise(0)).cast("int").alias("is_churn"),
+    )
+    in_window = lambda t: (t > F.col("first_ts")) & (t <= shift_days("first_ts", window_days))
+    observed = buyers.where(F.col("first_ts") <= shift_days(cutoff, -window_days))
+    return (
+        observed.groupBy(F.exists(F.flatten("times"), in_window).alias("second_within_45"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("is_churn").cast("long").alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("customers"))
+    )
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many buyers came back.
+
+    Months without purchases are included up to the latest month of all.  A
+    buyer's months are few, so its whole history is one small row."""
+    month = F.date_trunc("MONTH", "invoice_ts").cast("timestamp_ntz")
+    number = F.year("invoice_ts") * 12 + F.month("invoice_ts")
+    buyers = clean.groupBy("customer_id").agg(
+        F.min(month).alias("cohort"), F.min(number).alias("start"), F.collect_set(number).alias("months")
+    )
+    active = (
+        buyers.select("cohort", "start", F.explode("months").alias("month"))
+        .groupBy("cohort", "start", "month")
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    cohorts = active.groupBy("cohort", "start").agg(
+        F.map_from_entries(F.collect_list(F.struct((F.col("month") - F.col("start")).alias("since"), "active"))).alias("active"),
+        F.max("month").alias("last"),
+    )
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))  # one row per cohort
+    spread = cohorts.withColumn("months_since", F.sequence(F.lit(0), last - F.col("start"))).select(
+        "cohort", F.explode("months_since").alias("months_since"), F.col("active")[0].alias("cohort_size"), "active"
     )
-    flagged = observed.join(again, "customer_id", "left").select(
-        F.coalesce(F.col("again"), F.lit(False)).alias("second_within_45"),
-        F.when(F.col("in_target").isNull(), 1).otherwise(0).alias("is_churn"),
+    here = F.coalesce(F.try_element_at("active", "months_since"), F.lit(0)).cast("long")
+    return spread.select("cohort", "months_since", "cohort_size", here.alias("active")).withColumn(
+        "retention", F.col("active") / F.col("cohort_size")
     )
-    return flagged.groupBy("second_within_45").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum("is_churn").cast("long").alias("churned"),
-    ).withColumn("churn_rate", F.col("churned") / F.col("customers"))
 
 
 def sliding_snapshots(clean: DataFrame, history_months: int = 9, target_months: int = 3) -> DataFrame:
@@ -223,3 +246,17 @@ SELECT h.c AS cutoff, h.customer_id, date_sub('day', max(h.invoice_ts), h.c) AS
 FROM hist h LEFT JOIN targ t ON h.c = t.c AND h.customer_id = t.customer_id
 GROUP BY h.c, h.customer_id
 """
+
+COHORT_RETENTION_SQL = """
+WITH clean AS ({clean}),
+visits AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_ts) AS m FROM clean),
+firsts AS (SELECT customer_id, min(m) AS cohort FROM visits GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort),
+months AS (SELECT DISTINCT CAST(c AS TIMESTAMP) AS m FROM (SELECT min(m) AS a, max(m) AS b FROM visits) r,
+           generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 MONTH) g(c)),
+act AS (SELECT cohort, m, count(*) AS active FROM visits JOIN firsts USING (customer_id) GROUP BY cohort, m)
+SELECT CAST(s.cohort AS TIMESTAMP) AS cohort, CAST(date_diff('month', s.cohort, months.m) AS INTEGER) AS months_since,
+       CAST(cohort_size AS BIGINT) AS cohort_size, CAST(coalesce(active, 0) AS BIGINT) AS active,
+       coalesce(active, 0) / cohort_size AS retention
+FROM sizes s JOIN months ON months.m >= s.cohort LEFT JOIN act ON act.cohort = s.cohort AND act.m = months.m
+"""

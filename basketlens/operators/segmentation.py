@@ -108,26 +108,17 @@ class KMeansResult:
     chosen: int = 0
 
 
-POINTS_PER_PARTITION = 200_000
+#: Tasks of each k-means step.  Seeded starts depend on it, so it is the same at every size.
+PARTITIONS = 16
 
 
-def _prepared(z_points: DataFrame, cols: list[str], partitions: int | None) -> DataFrame:
+def _prepared(z_points: DataFrame, cols: list[str], partitions: int) -> DataFrame:
     """Vectors in a fixed layout: hash-partitioned by key and sorted within
-    partitions, so seeded fits repeat exactly on the same input.
-
-    Without an explicit count, partitions hold about ``POINTS_PER_PARTITION``
-    points (at most ``spark.sql.shuffle.partitions``): each k-means
-    iteration is one job, and tiny tasks would cost more than the points.
-    """
-    n = partitions
-    if not n:
-        cap = int(z_points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = z_points.select(F.count(F.lit(1))).first()[0]
-        n = max(1, min(cap, -(-rows // POINTS_PER_PARTITION)))
+    partitions, so seeded fits repeat exactly on the same input."""
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(
         z_points.select("customer_id", *cols)
     )
-    return vec.repartition(n, "customer_id").sortWithinPartitions("customer_id")
+    return vec.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 
 def _means_and_cost(points: DataFrame, centres: list[tuple[float, ...]], cols: list[str]):
@@ -186,11 +177,14 @@ def kmeans_fit(
     cols: list[str] = Z_COLUMNS,
     max_iter: int = DEFAULT_MAX_ITER,
     tol: float = DEFAULT_TOL,
-    partitions: int | None = None,
+    partitions: int = PARTITIONS,
     parallel_starts: int = 10,
 ) -> KMeansResult:
     """Best of ``restarts`` seeded k-means fits (seeds ``seed`` .. ``seed + restarts - 1``).
 
+    ``partitions`` is the number of tasks of each step; raise it for more than
+    some hundred million buyers.
+
     k = 1 has the closed form: the centre is the mean and the cost is the sum
     of squared deviations.
     """

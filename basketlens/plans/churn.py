@@ -8,15 +8,16 @@ training rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import churn_models, features, metrics, profile, sampling
-from basketlens.plans.common import clean_lines, log
-from basketlens.session import scratch_path, work_dir
+from basketlens.operators import churn_models, features, metrics, profile, retention, sampling
+from basketlens.plans.common import clean_lines
+from basketlens.session import output_path, work_dir
 from basketlens.sources import sinks
-from basketlens.sources.csv_exports import scan_export_lines
+from basketlens.sources.csv_exports import read_export_folder, scan_export_lines
 from basketlens.sources.tables import read_clean_csv_lines
 
 NOTEBOOK = features.NOTEBOOK_FEATURES
@@ -99,29 +100,56 @@ def forest_classification_report(spark: SparkSession, data_dir: str) -> DataFram
     return metrics.classification_report(forest_model(spark, data_dir))
 
 
-def tuned_boosted(clean: DataFrame) -> tuple[DataFrame, PipelineModel, str]:
-    """Fit the tuned boosted model and save it with its feature assembly."""
-    split = notebook_split(clean)
-    model = fit_boosted(split)
-    path = sinks.save_model(model, scratch_path(clean.sparkSession, "churn_boosted_tuned"))
-    return split, model, path
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, data_dir, "churn_boosted_tuned")
+
+
+def _fitted_on(clean: DataFrame) -> DataFrame:
+    """One row that tells whether lines have changed: the churn cutoff follows
+    from the latest one, and a sum of hashes covers the rest."""
+    line = F.xxhash64("customer_id", "invoice", "invoice_ts", "quantity", "total_price").cast("decimal(20,0)")
+    return clean.agg(F.max("invoice_ts").alias("latest"), F.count(F.lit(1)).alias("lines"), F.sum(line).alias("hashes"))
+
+
+def fit_tuned_model(clean: DataFrame, path: str, split: DataFrame | None = None) -> PipelineModel:
+    """Fit the tuned boosted model and save it with its feature assembly and
+    a note of the lines it was fitted on, which is written last."""
+    model = fit_boosted(notebook_split(clean) if split is None else split)
+    sinks.save_model(model, path)
+    sinks.write_parquet(_fitted_on(clean), f"{path}/fitted_on")
+    return model
+
+
+def tuned_model(clean: DataFrame, path: str) -> PipelineModel:
+    """The saved tuned model; fitted anew only if there is none for these lines."""
+    try:
+        saved = clean.sparkSession.read.parquet(f"{path}/fitted_on").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        saved = None
+    if saved is not None and saved == _fitted_on(clean).first():
+        return sinks.load_model(path)
+    return fit_tuned_model(clean, path)
 
 
 def boosted_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned boosted trees scored on the hold-out buyers; the model is saved."""
-    split, model, path = tuned_boosted(clean_lines(spark, data_dir))
-    log.info("tuned churn model saved to %s", path)
-    return holdout_predictions(model, split)
+    clean = clean_lines(spark, data_dir)
+    split = notebook_split(clean)
+    return holdout_predictions(fit_tuned_model(clean, tuned_model_path(spark, data_dir), split), split)
 
 
 def boosted_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = notebook_split(clean_lines(spark, data_dir))
-    return metrics.classification_report(holdout_predictions(fit_boosted(split), split))
+    """Hold-out report of the tuned boosted model."""
+    clean = clean_lines(spark, data_dir)
+    model = tuned_model(clean, tuned_model_path(spark, data_dir))
+    return metrics.classification_report(holdout_predictions(model, notebook_split(clean)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split-gain share of each feature in the tuned boosted model."""
-    model = fit_boosted(notebook_split(clean_lines(spark, data_dir)))
+    model = tuned_model(clean_lines(spark, data_dir), tuned_model_path(spark, data_dir))
     return churn_models.feature_importance(model, NOTEBOOK, spark)
 
 
@@ -132,7 +160,10 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tuned model, load it back, and score the hold-out both ways."""
-    split, model, path = tuned_boosted(clean_lines(spark, data_dir))
+    split = notebook_split(clean_lines(spark, data_dir))
+    model = fit_boosted(split)
+    path = output_path(spark, data_dir, "churn_boosted_resaved")
+    sinks.save_model(model, path)
     sinks.save_model(model, path)  # saving again over the same path replaces it
     reloaded = sinks.load_model(path)
     before = holdout_predictions(model, split).select(
@@ -176,22 +207,27 @@ def train_churn_script_model(lines: DataFrame, model_output_path: str) -> DataFr
 
     Features before the 90-day cutoff, labels after it; a seeded 80/20 split;
     boosted trees (100 rounds, step 0.3, depth 6, churners weighted 1.5); the
-    hold-out report; the churn rate of all feature rows is logged; the fitted
-    assembly and model are saved together to ``model_output_path``.
+    hold-out report.  The fitted assembly and model are saved together to
+    ``model_output_path``, and the churn rate of all feature rows as a one-row
+    table in its folder ``churn_rate``.
     """
     rows = csv_script_features(lines)
     split = split_features(rows)
-    rate = profile.churn_rate(split).first()
-    log.info("features created; total churn rate %s", rate["churn_rate_text"])
     model = fit_boosted(split, SCRIPT, churn_models.SCRIPT_BOOSTED_PARAMS)
     sinks.save_model(model, model_output_path)
+    sinks.write_parquet(profile.churn_rate(split), f"{model_output_path}/churn_rate")
     return metrics.classification_report(holdout_predictions(model, split))
 
 
+def train_from_exports(spark: SparkSession, data_path: str, model_output_path: str) -> DataFrame:
+    """Train the script model from a folder of cleaned CSV exports."""
+    return train_churn_script_model(read_export_folder(spark, data_path), model_output_path)
+
+
 def train_churn_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the script churn model from the cleaned CSV exports."""
     lines = scan_export_lines(read_clean_csv_lines(spark, data_dir))
-    return train_churn_script_model(lines, scratch_path(spark, "churn_script_model"))
+    return train_churn_script_model(lines, output_path(spark, data_dir, "churn_script_model"))
 
 
 def compare_models(lines: DataFrame, model_output_path: str) -> DataFrame:
@@ -208,4 +244,32 @@ def compare_models(lines: DataFrame, model_output_path: str) -> DataFrame:
 def compare_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the forest and the tuned boosted trees from the CSV exports."""
     lines = scan_export_lines(read_clean_csv_lines(spark, data_dir))
-    return compare_models(lines, scratch_path(spark, "churn_boosted_tuned"))
+    return compare_models(lines, output_path(spark, data_dir, "churn_boosted_compared"))
+
+
+def sliding_window_model(clean: DataFrame, model_output_path: str, params: dict | None = None) -> DataFrame:
+    """Train on past monthly snapshots and score the latest one.
+
+    Each snapshot has nine months of history and three of target.  Only
+    snapshots whose target ends before the latest cutoff are trained on, so
+    nothing that the test looks at is known.  Saves the model to
+    ``model_output_path`` and the test's scores in its folder ``test_scores``.
+    Raises ``ValueError`` if there is no earlier snapshot."""
+    work_dir(clean.sparkSession)
+    rows = retention.sliding_snapshots(clean).checkpoint()
+    last = rows.agg(F.max("cutoff")).first()[0]
+    known = F.add_months(F.col("cutoff").cast("date"), 3).cast("timestamp_ntz") <= F.lit(last)
+    train = sampling.positive_weights(rows.where(known))
+    if last is None or train.isEmpty():
+        raise ValueError("no snapshot ends before the latest one begins")
+    pipeline = churn_models.boosted_pipeline(["recency", "frequency", "monetary"], **(params or churn_models.TUNED_BOOSTED_PARAMS))
+    model = churn_models.fit(pipeline, train)
+    sinks.save_model(model, model_output_path)
+    scored = churn_models.score(model, rows.where(F.col("cutoff") == F.lit(last)))
+    sinks.write_parquet(metrics.classification_report(scored), f"{model_output_path}/test_scores")
+    return scored.select("cutoff", "customer_id", "is_churn", "probability", "prediction")
+
+
+def train_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores of the latest snapshot by a model of earlier ones."""
+    return sliding_window_model(clean_lines(spark, data_dir), output_path(spark, data_dir, "churn_sliding_window"))

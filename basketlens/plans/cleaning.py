@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import cleaning, profile
 from basketlens.operators import rfm as rfm_ops
-from basketlens.plans.common import clean_lines, log, raw_lines
-from basketlens.session import scratch_path
+from basketlens.plans.common import clean_lines, raw_lines
+from basketlens.session import output_path
+from basketlens.sources import sinks
 from basketlens.sources.csv_exports import read_headed_csv, write_headed_csv
 
 
@@ -38,7 +39,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and rejected lines apart; return the rejected lines."""
-    out = scratch_path(spark, "cleaning")
+    out = output_path(spark, data_dir, "cleaning")
     clean_path, rejected_path = f"{out}/clean_lines", f"{out}/rejected_lines"
     cleaning.split_clean_and_rejected(raw_lines(spark, data_dir), clean_path, rejected_path)
     return spark.read.parquet(rejected_path)
@@ -50,22 +51,22 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the raw table's shape and return its first five rows in file order."""
+    """The raw table's first five rows in file order; its row and column
+    counts are saved as the one-row table ``raw_shape``."""
     raw = raw_lines(spark, data_dir)
-    shape = profile.raw_shape(raw).first()
-    log.info("retail_lines: %d rows, %d columns", shape["rows"], shape["columns"])
+    sinks.write_parquet(profile.raw_shape(raw), output_path(spark, data_dir, "raw_shape"))
     return profile.preview(raw)
 
 
 def clean_and_first_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the lines, save them as a headed CSV, and build the first RFM table."""
     clean = clean_lines(spark, data_dir)
-    write_headed_csv(clean, scratch_path(spark, "clean_lines_csv"))
+    write_headed_csv(clean, output_path(spark, data_dir, "clean_lines_csv"))
     return rfm_ops.rfm(clean)
 
 
 def clean_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean lines as a headed CSV folder and read them back typed."""
-    path = scratch_path(spark, "clean_lines_csv")
+    path = output_path(spark, data_dir, "clean_lines_roundtrip")
     write_headed_csv(clean_lines(spark, data_dir), path)
     return read_headed_csv(spark, path)

@@ -108,3 +108,8 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjust_inflation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines in latest-month money, with high outliers capped and flagged."""
     return adjust.adjust_lines(clean_lines(spark, data_dir))
+
+
+def adjusted_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM per buyer in the prices of the first month, with capped line values."""
+    return adjust.adjusted_rfm(clean_lines(spark, data_dir))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketlens.plans.common import log, raw_lines
+from basketlens.plans.common import raw_lines
 from basketlens.session import scratch_path
 from basketlens.streaming import upsert
 
@@ -13,16 +12,9 @@ from basketlens.streaming import upsert
 def rfm_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each landing month's lines into a stored RFM table, in month order.
 
-    The last month is applied a second time to show that a rerun of a
-    merged batch changes nothing.
+    The months are applied a second time to show that a rerun of merged
+    batches changes nothing.
     """
-    lines = raw_lines(spark, data_dir)
-    store = scratch_path(spark, "rfm_store")
-    months = upsert.landing_months(lines)
-    month = F.date_format("loaded_at", "yyyy-MM")
-    for m in months:
-        upsert.merge_batch(spark, store, m, lines.where(month == F.lit(m)))
-    if months:
-        again = upsert.merge_batch(spark, store, months[-1], lines.where(month == F.lit(months[-1])))
-        log.info("re-applying batch %s merged again: %s", months[-1], again)
-    return upsert.stored_rfm(spark, store)
+    lines, store = raw_lines(spark, data_dir), scratch_path(spark, "rfm_store")
+    upsert.merge_monthly(spark, lines, store)
+    return upsert.merge_monthly(spark, lines, store)

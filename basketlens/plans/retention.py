@@ -10,10 +10,10 @@ from basketlens.operators import churn_models, features, retention
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.anchors import RFM_ANCHOR_DAYS, latest
 from basketlens.functions import shift_days
-from basketlens.plans.churn import tuned_boosted
-from basketlens.plans.common import clean_lines, log
+from basketlens.plans.churn import tuned_model, tuned_model_path
+from basketlens.plans.common import clean_lines
 from basketlens.plans.segments import segment_table
-from basketlens.session import scratch_path
+from basketlens.session import output_path
 from basketlens.sources import sinks
 
 REPORT_COLUMNS = [
@@ -37,40 +37,36 @@ def current_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def churn_report_table(clean: DataFrame, model_path: str, segments: DataFrame) -> DataFrame:
-    """Score every buyer with the saved model and attach its segment.
+def scored_buyers(clean: DataFrame, model_path: str) -> DataFrame:
+    """Every buyer's current features, churn probability and prediction."""
+    return churn_models.score(tuned_model(clean, model_path), current_features(clean), prob_col="churn_probability")
 
-    ``segments`` has one row per kept buyer, so the join is one-to-one.
-    """
-    model = sinks.load_model(model_path)
-    scored = churn_models.score(model, current_features(clean), prob_col="churn_probability")
-    return scored.join(segments.select("customer_id", "segment"), "customer_id", "left").select(*REPORT_COLUMNS)
 
+def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability and segment of every buyer, saved as a table.
 
-def build_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the tuned model, then write the scored report as a table."""
+    Segments have one row per kept buyer, so the join is one-to-one."""
     clean = clean_lines(spark, data_dir)
-    _, _, model_path = tuned_boosted(clean)
-    report = churn_report_table(clean, model_path, segment_table(clean))
-    path = sinks.write_parquet(report, scratch_path(spark, "churn_report"))
-    log.info("churn report written to %s", path)
-    return spark.read.parquet(path)
-
-
-def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability and segment of every buyer."""
-    return build_churn_report(spark, data_dir)
+    segments = segment_table(clean).select("customer_id", "segment")
+    report = scored_buyers(clean, tuned_model_path(spark, data_dir)).join(segments, "customer_id", "left")
+    return spark.read.parquet(
+        sinks.write_parquet(report.select(*REPORT_COLUMNS), output_path(spark, data_dir, "churn_report"))
+    )
 
 
 def vip_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 highest-spending buyers the churn model flags."""
-    return retention.vip_outreach(build_churn_report(spark, data_dir))
+    return retention.vip_outreach(scored_buyers(clean_lines(spark, data_dir), tuned_model_path(spark, data_dir)))
 
 
 def safe_loyalists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers on no retention or outreach list."""
-    vip = retention.vip_outreach(build_churn_report(spark, data_dir))
-    return retention.safe_loyalists(rfm_ops.rfm(clean_lines(spark, data_dir)), vip)
+    return retention.safe_loyalists(rfm_ops.rfm(clean_lines(spark, data_dir)), vip_outreach(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers buy again in every later month."""
+    return retention.cohort_retention(clean_lines(spark, data_dir))
 
 
 def lapsed_one_time_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

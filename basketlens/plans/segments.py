@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import features, segmentation
 from basketlens.operators import rfm as rfm_ops
-from basketlens.plans.common import clean_lines, log
-from basketlens.session import scratch_path
+from basketlens.plans.common import clean_lines
+from basketlens.session import output_path, work_dir
 from basketlens.sources import sinks
 
 
 def scored_buyers(clean: DataFrame) -> DataFrame:
-    """Kept buyers with raw RFM, log values and z-scores."""
-    return segmentation.standardize(rfm_ops.with_logs(rfm_ops.rfm(clean)))
+    """Kept buyers with raw RFM, log values and z-scores.
+
+    The buyer table is checkpointed, so that the lines are read for it once
+    and not again for the statistics and each step of a clustering."""
+    work_dir(clean.sparkSession)
+    return segmentation.standardize(rfm_ops.with_logs(rfm_ops.rfm(clean)).checkpoint())
 
 
 def _fixed_segments(clean: DataFrame) -> DataFrame:
@@ -28,8 +32,14 @@ def _fixed_segments(clean: DataFrame) -> DataFrame:
 
 
 def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-scores of log recency, frequency and monetary (population deviation)."""
-    return scored_buyers(clean_lines(spark, data_dir)).select("customer_id", *segmentation.Z_COLUMNS)
+    """Z-scores of log recency, frequency and monetary (population deviation).
+
+    The means and deviations are saved as the one-row table ``rfm_scaler``,
+    with which ``segmentation.standardize`` scores later buyers."""
+    work_dir(spark)
+    logs = rfm_ops.with_logs(rfm_ops.rfm(clean_lines(spark, data_dir))).checkpoint()
+    path = sinks.write_parquet(segmentation.scaler_stats(logs), output_path(spark, data_dir, "rfm_scaler"))
+    return segmentation.standardize(logs, spark.read.parquet(path)).select("customer_id", *segmentation.Z_COLUMNS)
 
 
 def fixed_centre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +130,7 @@ def segment_table(clean: DataFrame) -> DataFrame:
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment buyers with k-means and save the segments table as a headed CSV."""
-    seg = segment_table(clean_lines(spark, data_dir))
-    out = scratch_path(spark, "segments_csv")
-    sinks.write_csv(seg, out, SEGMENTS_CSV_HEADERS)
-    log.info("segments written to %s", out)
-    return spark.read.parquet(sinks.write_parquet(seg, scratch_path(spark, "segments")))
+    path = output_path(spark, data_dir, "segments")
+    segments = spark.read.parquet(sinks.write_parquet(segment_table(clean_lines(spark, data_dir)), path))
+    sinks.write_csv(segments, output_path(spark, data_dir, "segments_csv"), SEGMENTS_CSV_HEADERS)
+    return segments

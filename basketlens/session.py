@@ -8,6 +8,7 @@ create a private temporary folder, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -49,6 +50,16 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the job results of one data folder are kept.
+
+    The path is the same on every run, so a job replaces what it wrote before
+    and other jobs find saved models and tables again."""
+    base = work_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or base
+    return os.path.join(base, "basketlens-outputs", hashlib.sha256(data_dir.encode()).hexdigest()[:16], name)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the working folder for one job's output."""
     base = work_dir(spark)

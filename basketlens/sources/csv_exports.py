@@ -125,6 +125,12 @@ CLEAN_LINE_HEADERS = [
     ("total_price", "Total Price", T.DecimalType(33, 3)),
 ]
 
+# What a cleaned export holds: no facts about the landing.
+EXPORT_LINE_HEADERS = [h for h in CLEAN_LINE_HEADERS if h[1] in EXPORT_HEADER]
+
+# Text may hold line breaks, so a file is read by one task; this bounds it.
+ROWS_PER_FILE = 1_000_000
+
 # Written timestamps carry microseconds so every value survives the trip.
 CLEAN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -133,15 +139,22 @@ def write_headed_csv(df: DataFrame, path: str, headers: list[tuple[str, str, T.D
     """Overwrite ``path`` with ``df`` as a headed CSV folder.
 
     Columns are renamed to their headers; nulls are written as empty fields
-    and empty strings as ``""`` so that the two stay distinct.
+    and empty strings as ``""`` so that the two stay distinct.  Text that
+    begins with the control character U+0001 gets one more of it, which
+    :func:`read_headed_csv` takes away.
     """
     spec = headers or CLEAN_LINE_HEADERS
-    present = [(c, h) for c, h, _ in spec if c in df.columns]
-    out = df.select(*[F.col(c).alias(h) for c, h in present])
+
+    def protect(c: str, t: T.DataType):
+        if not isinstance(t, T.StringType):
+            return F.col(c)
+        return F.when(F.startswith(F.col(c), F.lit(_EMPTY_MARK)), F.concat(F.lit(_EMPTY_MARK), c)).otherwise(F.col(c))
+
+    out = df.select(*[protect(c, t).alias(h) for c, h, t in spec if c in df.columns])
     opts = dict(CSV_OPTIONS)
     opts.pop("mode")
-    out.write.mode("overwrite").options(**opts).option("header", "true").option(
-        "timestampNTZFormat", CLEAN_TIME_FORMAT
+    out.write.mode("overwrite").options(**opts).options(
+        header="true", lineSep="\n", timestampNTZFormat=CLEAN_TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE
     ).csv(path)
 
 
@@ -160,12 +173,13 @@ def read_headed_csv(spark: SparkSession, path: str, headers: list[tuple[str, str
     schema = T.StructType([T.StructField(h, t) for _, h, t in spec])
     opts = _read_options(CLEAN_TIME_FORMAT)
     opts["emptyValue"] = _EMPTY_MARK
-    df = spark.read.options(**opts).option("header", "true").option("enforceSchema", "false").schema(schema).csv(path)
+    opts |= {"header": "true", "enforceSchema": "false", "multiLine": "true", "lineSep": "\n"}
+    df = spark.read.options(**opts).schema(schema).csv(path)
 
     def restore(c: str, h: str, t: T.DataType):
         col = F.col(f"`{h}`")
         if isinstance(t, T.StringType):
-            col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
+            col = F.when(F.startswith(col, F.lit(_EMPTY_MARK)), F.substring(col, 2, 2**31 - 1)).otherwise(col)
         return col.alias(c)
 
     return df.select(*[restore(c, h, t) for c, h, t in spec])

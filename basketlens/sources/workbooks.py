@@ -5,8 +5,10 @@ cannot be split, so each file is decoded by one task, which opens
 the archive with the standard library (``mapInArrow``), resolves the sheet by name through
 the workbook's relationships, streams the sheet XML, and emits one row per
 sheet row with each cell's raw text.  Typing (integer digits, serial dates,
-3-decimal prices) then happens in Spark expressions.  Files are spread over
-tasks by path, so memory per task is bounded by a few files.
+3-decimal prices) then happens in Spark expressions.  Files are decoded where
+they are read and handed over in batches that Spark bounds in bytes
+(``spark.sql.execution.arrow.maxBytesPerBatch``), so their contents are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -237,16 +239,12 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def workbook_lines(files: DataFrame, sheet: str = DEFAULT_SHEET, files_per_task: int = 8) -> DataFrame:
+def workbook_lines(files: DataFrame, sheet: str = DEFAULT_SHEET) -> DataFrame:
     """Typed lines of sheet ``sheet`` of every workbook in ``files`` (path, content).
 
     The job fails if any file lacks the sheet.
     """
-    n_files = files.select(F.count(F.lit(1))).first()[0]
-    parts = max(1, -(-n_files // max(1, files_per_task)))
-    spread = files.select("path", "content").repartition(parts, "path")
-    raw = spread.mapInArrow(_decode_files(sheet), RAW_SCHEMA)
-    return typed_lines(raw)
+    return typed_lines(files.select("path", "content").mapInArrow(_decode_files(sheet), RAW_SCHEMA))
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Store layout under ``store_dir``:
 
 * ``customers/version=<n>``: the table after the n-th merge (copy on write);
-* ``invoices/batch=<id>``: (customer_id, invoice) pairs first seen in each
-  batch, so an invoice whose lines land in several batches counts once;
+* ``invoices/batch=<id>``: each batch's lines summed by buyer and invoice, so
+  an invoice whose lines land in several batches counts once;
 * ``commits/<id>``: one marker row per merged batch, written last.
 
 A batch is committed only once its marker exists, so a crash mid-merge
@@ -16,7 +16,7 @@ batch is a no-op.  Every step is a DataFrame job; the joins are on buyer
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,19 +75,20 @@ def merge_batch(spark: SparkSession, store_dir: str, batch_id: str, lines: DataF
         return False
     version = (commits[-1]["version"] + 1) if commits else 1
     clean = clean_transactions(lines)
-    batch_inv = clean.groupBy("customer_id", "invoice").agg(
+    # Written first, so that the batch's lines are read once.
+    invoices_path = f"{store_dir}/invoices/batch={batch_id}"
+    clean.groupBy("customer_id", "invoice").agg(
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
         F.sum("total_price").alias("spend"),
-    )
+    ).write.mode("overwrite").parquet(invoices_path)
+    batch_inv = spark.read.parquet(invoices_path)
     new_pairs = (
         batch_inv.where(F.col("invoice").isNotNull())
         .select("customer_id", "invoice")
         .join(_known_pairs(spark, store_dir, commits), ["customer_id", "invoice"], "left_anti")
     )
-    pairs_path = f"{store_dir}/invoices/batch={batch_id}"
-    new_pairs.write.mode("overwrite").parquet(pairs_path)
-    new_counts = spark.read.parquet(pairs_path).groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_invoices"))
+    new_counts = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_invoices"))
     delta = (
         batch_inv.groupBy("customer_id")
         .agg(F.min("first_ts").alias("d_first"), F.max("last_ts").alias("d_last"), F.sum("spend").alias("d_spend"))
@@ -123,11 +124,16 @@ def landing_months(lines: DataFrame) -> list[str]:
     return [r["m"] for r in rows if r["m"] is not None]
 
 
+def landed_in(month: str) -> Column:
+    """Whether a line landed in a month (yyyy-MM), as a range that scans can skip by."""
+    start = F.lit(f"{month}-01 00:00:00").cast("timestamp_ntz")
+    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.make_ym_interval(F.lit(0), F.lit(1)))
+
+
 def merge_monthly(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
     """Merge ``lines`` month by month of landing; return the stored RFM."""
-    month = F.date_format("loaded_at", "yyyy-MM")
     for m in landing_months(lines):
-        merge_batch(spark, store_dir, m, lines.where(month == F.lit(m)))
+        merge_batch(spark, store_dir, m, lines.where(landed_in(m)))
     return stored_rfm(spark, store_dir)
 
 

@@ -65,7 +65,8 @@ def test_export_quoting(spark):
 
 def test_headed_csv_round_trip_keeps_odd_text(spark, tmp_dir):
     # Made-up descriptions covering the hard cases of CSV text.
-    odd = ['7" frame, red', "  lead and trail  ", "CAFÉ CRÈME", None, "", 'quote "only"', "x" * 2000]
+    odd = ['7" frame, red', "  lead and trail  ", "CAFÉ CRÈME", None, "", 'quote "only"', "x" * 2000,
+           "two\nlines", "old\rbreak", "both\r\n", "\u0001", "\u0001\u0001x", "\n"]
     rows = [(f"{9000 + i}", 1, "2010-01-01 09:00:00", "1.25", 100.0 + i, d) for i, d in enumerate(odd)]
     clean = clean_transactions(raw_lines(spark, rows))
     path = os.path.join(tmp_dir, "clean_csv")
