@@ -9,8 +9,7 @@ Plan: one scan of the lines and one grouped aggregate.  The distinct count
 shuffles on (buyer, invoice) after a map-side partial aggregate, so a buyer
 holding a large share of all lines is spread over many tasks; the final
 shuffle on buyer carries one partial row per task.  R is a scalar subquery
-over the same aggregate, and adaptive execution reuses its shuffle, so the
-lines are read once.
+that reads the invoice times once more.
 """
 
 from __future__ import annotations
