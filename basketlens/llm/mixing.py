@@ -1,8 +1,9 @@
 """Mixing sources to target weights without sorting.
 
 Every document has a hash.  A histogram of words by source and hash bucket
-shows up to which bucket a source's budget reaches; only that bucket is looked
-at more closely, to find the exact hash at which the budget ends.  Whether and
+shows up to which bucket a source's budget reaches: first among runs of
+buckets, then within the run where the budget ends.  Only that bucket is looked
+at more closely, to find the exact hash.  Whether and
 how often a document is taken then follows from its own hash and its source's
 row in a small plan, so the documents are filtered where they are.
 
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Times that a source may be repeated.
 MOST_REPEATS = 3
-#: Leading hash bits that make a bucket.
-BUCKET_BITS = 16
+#: Leading hash bits that make a bucket, and those that make a run of buckets.
+BUCKET_BITS, RUN_BITS = 16, 8
 #: Ways into which the documents of each source are split when they meet the plan.
 SALTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,25 +73,28 @@ def mixing_plan(rows: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
     def boundary(steps: DataFrame, step: str) -> DataFrame:
         """The step of each source in which its budget ends, and what is left
         of the budget there."""
-        upto = Window.partitionBy("source").orderBy(step)
-        ends = F.sum("words").over(upto)
-        return (
-            steps.withColumn("left", F.col("budget") - ends + F.col("words"))
-            .where((F.col("left") > 0) & (F.col("left") <= F.col("words")))
-        )
-
-    reached = boundary(
-        buckets.join(plan.select(F.col("source").alias("of"), "budget"), F.col("source").eqNullSafe(F.col("of"))), "bucket"
-    ).select(F.col("source").alias("of"), F.col("bucket").alias("last_bucket"), F.col("left").alias("budget"))
+        ends = F.sum("words").over(Window.partitionBy("source").orderBy(step))
+        left = F.col("budget") - ends + F.col("words")
+        return steps.withColumn("left", left).where((F.col("left") > 0) & (F.col("left") <= F.col("words")))
+
+    def budgets(ended: DataFrame, step: str) -> DataFrame:
+        return ended.select(F.col("source").alias("of"), F.col(step).alias("last_step"), F.col("left").alias("budget"))
+
+    own = F.col("source").eqNullSafe(F.col("of"))
+    run = F.shiftright("bucket", BUCKET_BITS - RUN_BITS)
+    # A source has at most 256 runs, and 256 buckets in its last one.
+    runs = buckets.groupBy("source", run.alias("run")).agg(F.sum("words").alias("words"))
+    last_runs = budgets(boundary(runs.join(plan.select(F.col("source").alias("of"), "budget"), own), "run"), "run")
+    last_buckets = budgets(boundary(buckets.join(last_runs, own & (run == F.col("last_step"))), "bucket"), "bucket")
     hashes = (
-        rows.join(reached, F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("last_bucket")))
+        rows.join(last_buckets, own & (bucket == F.col("last_step")))
         .groupBy("source", "hash", "budget")
         .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
     )
     last = boundary(hashes, "hash").select(
         F.col("source").alias("of"), F.col("hash").alias("last_hash"), F.floor(F.col("left") / F.col("rows")).alias("part")
     )
-    return plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
+    return plan.join(last, own, "left").select(
         F.col("source").alias("of"), "source_size", "target", "repeats", "last_hash", "part"
     )
 
