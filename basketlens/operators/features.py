@@ -52,13 +52,18 @@ def customer_windows(
     total_col: str = "total_price",
     cutoff: Column | None = None,
 ) -> DataFrame:
+    """``invoice_windows`` of clean lines; the cutoff is ``days`` before the latest by default."""
+    return invoice_windows(invoice_rollup(clean, total_col), days, cutoff)
+
+
+def invoice_windows(inv: DataFrame, days: int = CHURN_HORIZON_DAYS, cutoff: Column | None = None) -> DataFrame:
     """One row per buyer with history: every history feature and the label.
 
+    ``inv`` is a table as of ``invoice_rollup``.
     Columns: customer_id, cutoff_ts, first_ts, last_ts (of history), recency,
     frequency, spend (exact), monetary, lines, quantity, avg_quantity,
     avg_line_total, is_churn.
     """
-    inv = invoice_rollup(clean, total_col)
     cut = cutoff if cutoff is not None else shift_days(latest(inv, "invoice_ts"), -days)
     # The cutoff is projected once, so the scalar subquery runs once.
     inv = inv.withColumn("_cutoff", cut)

@@ -14,7 +14,7 @@ that reads the invoice times once more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import elapsed_days, shift_days
@@ -80,6 +80,43 @@ def line_elapsed_days(clean: DataFrame, anchor_days: int = RFM_ANCHOR_DAYS) -> D
     )
 
 
+def monthly_rfm(invoices: DataFrame) -> DataFrame:
+    """RFM of every buyer at the start of each month, from the lines before it.
+
+    ``invoices`` is a table as of ``features.invoice_rollup``.  Snapshots are
+    the midnights that start a month, after the first line of all and not
+    after the last.  Buyers are left out until they have an invoice number.
+
+    A buyer's lines are first added up by month, so running totals meet a few
+    rows for each buyer; a total holds until the month of the next purchase.
+    """
+    month = F.trunc(F.col("invoice_ts").cast("date"), "MONTH").alias("month")
+    numbered = invoices.where("invoice is not null").groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("invoice_ts"))
+    months = (
+        invoices.select("customer_id", month, "invoice_ts", "spend")
+        .unionByName(numbered.select("customer_id", month, F.lit(1).alias("invoices")), allowMissingColumns=True)
+        .groupBy("customer_id", "month")
+        .agg(F.max("invoice_ts").alias("last_ts"), F.sum("spend").alias("spend"), F.sum("invoices").alias("invoices"))
+    )
+    upto = Window.partitionBy("customer_id").orderBy("month")
+    last_month = F.trunc(latest(invoices, "invoice_ts").cast("date"), "MONTH")
+    totals = months.select(
+        "customer_id",
+        F.max("last_ts").over(upto).alias("last_ts"),
+        F.sum("invoices").over(upto).alias("frequency"),
+        F.sum("spend").over(upto).cast("double").alias("monetary"),
+        F.add_months("month", 1).alias("start"),
+        F.coalesce(F.lead("month").over(upto), last_month).alias("end"),
+    )
+    snapshots = F.explode(F.sequence("start", "end", F.expr("interval 1 month")))
+    return (
+        totals.where((F.col("start") <= F.col("end")) & (F.col("frequency") > 0))
+        .withColumn("snapshot", snapshots)
+        .withColumn("snapshot", F.col("snapshot").cast("timestamp_ntz"))
+        .select("snapshot", "customer_id", elapsed_days("last_ts", "snapshot").alias("recency"), "frequency", "monetary")
+    )
+
+
 # DuckDB statements (``clean`` is the clean-lines statement).
 RFM_SQL = """
 WITH clean AS ({clean}),

@@ -297,6 +297,16 @@ def churn_by_segment(segmented: DataFrame, labels: DataFrame) -> DataFrame:
     ).withColumn("churn_rate", F.try_divide(F.col("churned").cast("double"), F.col("customers")))
 
 
+def segment_moves(snapshots: DataFrame) -> DataFrame:
+    """Buyers by their segment at a snapshot and at the one before.
+
+    ``snapshots`` has ``snapshot``, ``customer_id`` and ``segment``, with no
+    gaps once a buyer is in.  ``from_segment`` is null for buyers who are new."""
+    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("snapshot"))
+    moves = snapshots.select("snapshot", before.alias("from_segment"), F.col("segment").alias("to_segment"))
+    return moves.groupBy("snapshot", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
 # DuckDB statements.  ``rfm`` is the RFM statement; ``labels`` the churn labels.
 SCORED_BUYERS_CTE = """
 WITH kept AS (

@@ -3,17 +3,19 @@ loyalist lists, and churn-timing reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import churn_models, features, retention
 from basketlens.operators import rfm as rfm_ops
-from basketlens.operators.anchors import RFM_ANCHOR_DAYS, latest
+from basketlens.operators.anchors import CHURN_HORIZON_DAYS, RFM_ANCHOR_DAYS, latest
 from basketlens.functions import shift_days
-from basketlens.plans.churn import tuned_model, tuned_model_path
+from basketlens.plans.churn import fit_boosted, split_features, tuned_model, tuned_model_path
 from basketlens.plans.common import clean_lines
-from basketlens.plans.segments import segment_table
-from basketlens.session import output_path
+from basketlens.plans.segments import invoices_as_lines, segment_table
+from basketlens.session import output_path, work_dir
 from basketlens.sources import sinks
 
 REPORT_COLUMNS = [
@@ -54,6 +56,42 @@ def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Days before the latest line at which past churn reports are drawn up.
+REPORT_CUTOFF_DAYS = (360, 270, 180, 90)
+
+
+def churn_report_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed churn by segment, as of four earlier days.
+
+    The tuned model is fitted once, on the lines before the earliest cutoff.
+    At each cutoff, buyers are scored and segmented by the lines before it; a
+    buyer churned who bought nothing in the 90 days from it on.  ``segment`` is
+    null for buyers that segmentation leaves out.  The lines are read once,
+    into one row per invoice."""
+    work_dir(spark)
+    invoices = features.invoice_rollup(clean_lines(spark, data_dir)).checkpoint()
+    cutoffs = [shift_days(latest(invoices, "invoice_ts"), -days) for days in REPORT_CUTOFF_DAYS]
+    time = F.col("invoice_ts")
+    known = features.invoice_windows(invoices.where(time < cutoffs[0]))
+    model = fit_boosted(split_features(known.select("customer_id", *features.NOTEBOOK_FEATURES, "is_churn")))
+
+    def report(cutoff: Column) -> DataFrame:
+        rows = features.invoice_windows(invoices.where(time <= shift_days(cutoff, CHURN_HORIZON_DAYS)), cutoff=cutoff)
+        scored = churn_models.score(model, rows.select("cutoff_ts", "customer_id", *features.NOTEBOOK_FEATURES, "is_churn"))
+        segments = segment_table(invoices_as_lines(invoices.where(time < cutoff))).select("customer_id", "segment")
+        return (
+            scored.join(segments, "customer_id", "left")
+            .groupBy(F.col("cutoff_ts").alias("cutoff"), "segment")
+            .agg(
+                F.count(F.lit(1)).alias("customers"),
+                F.avg("probability").alias("predicted_churn"),
+                F.avg("is_churn").alias("observed_churn"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, map(report, cutoffs))
+
+
 def vip_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 highest-spending buyers the churn model flags."""
     return retention.vip_outreach(scored_buyers(clean_lines(spark, data_dir), tuned_model_path(spark, data_dir)))

@@ -8,9 +8,11 @@ fit k-means.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import features, segmentation
 from basketlens.operators import rfm as rfm_ops
+from basketlens.operators.anchors import earliest
 from basketlens.plans.common import clean_lines
 from basketlens.session import output_path, work_dir
 from basketlens.sources import sinks
@@ -120,11 +122,16 @@ SEGMENTS_CSV_HEADERS = [
 ]
 
 
-def segment_table(clean: DataFrame) -> DataFrame:
-    """The segments table: RFM, k-means cluster, segment name and logs."""
+def _named_clusters(clean: DataFrame):
+    """Clustered buyers, the fitted clustering and the segment name of each cluster."""
     z, fit = _kmeans(clean)
     clustered = segmentation.kmeans_clusters(z, fit)
-    named = segmentation.name_segments(segmentation.cluster_profile(clustered))
+    return clustered, fit, segmentation.name_segments(segmentation.cluster_profile(clustered))
+
+
+def segment_table(clean: DataFrame) -> DataFrame:
+    """The segments table: RFM, k-means cluster, segment name and logs."""
+    clustered, _, named = _named_clusters(clean)
     return segmentation.assign_segments(clustered, named).select(*[c for c, _ in SEGMENTS_CSV_HEADERS])
 
 
@@ -134,3 +141,23 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = spark.read.parquet(sinks.write_parquet(segment_table(clean_lines(spark, data_dir)), path))
     sinks.write_csv(segments, output_path(spark, data_dir, "segments_csv"), SEGMENTS_CSV_HEADERS)
     return segments
+
+
+def invoices_as_lines(invoices: DataFrame) -> DataFrame:
+    """An invoice rollup in place of its lines, where only RFM is wanted."""
+    return invoices.select("customer_id", "invoice", "invoice_ts", F.col("spend").alias("total_price"))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers moved between segments, or stayed, from month to month.
+
+    The segments are those of ``segment_customers``: its scaling, cluster means
+    and names are fitted once on all lines and serve every month, so a buyer
+    moves only by its own purchases or silence."""
+    work_dir(spark)
+    invoices = features.invoice_rollup(clean_lines(spark, data_dir)).checkpoint()
+    clustered, fit, named = _named_clusters(invoices_as_lines(invoices))
+    logs = rfm_ops.with_logs(rfm_ops.monthly_rfm(invoices))
+    placed = segmentation.nearest_centre(segmentation.standardize(logs, segmentation.scaler_stats(clustered)), fit.centres)
+    first = F.add_months(F.trunc(earliest(invoices, "invoice_ts").cast("date"), "MONTH"), 1).cast("timestamp_ntz")
+    return segmentation.segment_moves(segmentation.assign_segments(placed, named)).where(F.col("snapshot") > first)

@@ -2,11 +2,13 @@
 
 import os
 import random
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import churn_models, retention, segmentation
+from basketlens.operators import churn_models, features, retention, rfm, segmentation
 from basketlens.operators.cleaning import clean_transactions
 from basketlens.plans import churn, cleaning, ingest, retention as retention_jobs, segments
 from basketlens.session import output_path
@@ -75,6 +77,48 @@ def test_second_run_replaces_saved_segments(spark, shop):
     assert {r[0] for r in back.select("Segment").distinct().collect()} == set(segmentation.SEGMENT_NAMES)
 
 
+def _month_starts(first, last):
+    months = [datetime(y, m, 1) for y in range(first.year, last.year + 1) for m in range(1, 13)]
+    return [m for m in months if first < m <= last]
+
+
+def test_segment_migration_counts_every_buyer(spark, shop):
+    lines = clean_transactions(spark.read.parquet(f"{shop}/retail_lines.parquet")).collect()
+    snapshots = _month_starts(min(r.invoice_ts for r in lines), max(r.invoice_ts for r in lines))
+    got = segments.segment_migration(spark, shop).collect()
+    assert {r.snapshot for r in got} == set(snapshots[1:])
+    total = lambda s, side: sum((Counter({r[side]: r.customers}) for r in got if r.snapshot == s and r[side]), Counter())
+    for before, after in zip(snapshots[1:], snapshots[2:]):
+        assert total(before, "to_segment") == total(after, "from_segment")
+        buyers = {r.customer_id for r in lines if r.invoice_ts < after}
+        assert sum(r.customers for r in got if r.snapshot == after) == len(buyers)
+
+
+def test_monthly_rfm(spark):
+    rows = [("1", 1, "2010-01-05 10:00:00", "2", 7.0), ("2", 2, "2010-03-01 00:00:00", "2", 7.0), (None, 1, "2010-01-31 23:59:00", "1", 8.0),
+            ("3", 1, "2010-02-10 00:00:00", "5", 8.0), ("4", 1, "2010-04-01 00:00:00", "1", 9.0)]
+    got = rfm.monthly_rfm(features.invoice_rollup(clean_transactions(raw_lines(spark, rows))))
+    month = lambda m: datetime(2010, m, 1)
+    assert rows_of(got) == [
+        (month(2), "7", 26, 1, 2.0), (month(3), "7", 54, 1, 2.0), (month(3), "8", 19, 1, 6.0), (month(4), "7", 31, 2, 6.0), (month(4), "8", 50, 1, 6.0),
+    ]
+
+
+def test_past_reports_cover_every_earlier_buyer(spark, shop):
+    lines = clean_transactions(spark.read.parquet(f"{shop}/retail_lines.parquet")).collect()
+    last = max(r.invoice_ts for r in lines)
+    got = retention_jobs.churn_report_at_cutoff(spark, shop).collect()
+    for days in retention_jobs.REPORT_CUTOFF_DAYS:
+        cutoff = last - timedelta(days=days)
+        own = [r for r in got if r.cutoff == cutoff]
+        known = {r.customer_id for r in lines if r.invoice_ts < cutoff}
+        stayed = {r.customer_id for r in lines if cutoff <= r.invoice_ts <= cutoff + timedelta(days=90)}
+        assert sum(r.customers for r in own) == len(known)
+        assert sum(r.customers * r.observed_churn for r in own) == pytest.approx(len(known - stayed))
+        assert all(0 <= r.predicted_churn <= 1 for r in own)
+    assert len({r.cutoff for r in got}) == 4
+
+
 def test_shape_and_scaler_are_saved(spark, shop):
     assert cleaning.load_and_preview(spark, shop).count() == 5
     lines = spark.read.parquet(f"{shop}/retail_lines.parquet").count()
