@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.tables import checkpoint_folder
+
 #: Times that a source may be repeated.
 MOST_REPEATS = 3
 #: Leading hash bits that make a bucket, and those that make a run of buckets.
@@ -125,8 +127,10 @@ def sized(docs: DataFrame) -> DataFrame:
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it whole, and
     the start of those it takes in part.  Columns and ids stay as they are."""
-    facts = sized(docs.select("doc_id", "text", "source"))
-    plan = mixing_plan(facts.select("source", "size", "hash"))
+    checkpoint_folder(docs.sparkSession)
+    # The plan is made in several passes, which need not count words again.
+    facts = sized(docs.select("doc_id", "text", "source")).select("source", "size", "hash").checkpoint()
+    plan = mixing_plan(facts)
     # Other columns may have names that are used here, so all travel as one.
     kept = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "source")
     taken = mix(sized(kept), plan).where("taken > 0")
