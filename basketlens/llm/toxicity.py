@@ -112,15 +112,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_sample(sample: DataFrame, weights: dict[int, float]) -> ToxicityModel:
     """Learns from a bounded table of ``text`` and ``label``.  ``weights`` says how many texts each text of a class stands for."""
     toxic = F.col("label") == 1
-    n_a, n_b = (float(x or 0) for x in sample.agg(F.sum(toxic.cast("int")), F.sum((~toxic).cast("int"))).first())
+    # A text that is repeated often counts once, in the totals as in the words' counts.
+    distinct = sample.dropDuplicates()
+    clean_words = F.when(~toxic, F.size(F.split("text", r"\s+")))
+    totals = distinct.agg(F.sum(toxic.cast("int")), F.sum((~toxic).cast("int")), F.sum(clean_words)).first()
+    n_a, n_b, words_of_clean = (float(x or 0) for x in totals)
     a, b = F.col("a"), F.col("b")
     share = n_a / max(n_a + n_b, 1)
     excess = lambda own, share: F.when(own > 0, own * F.log(own / ((a + b) * share))).otherwise(0.0)
     odds = lambda own, n: F.log((own + PRIOR_TEXTS * share_of) / (n + PRIOR_TEXTS - own - PRIOR_TEXTS * share_of))
     share_of = (a + b) / (n_a + n_b + 1)
     scored = (
-        sample.dropDuplicates()
-        .mapInArrow(_count_words, "word long, label int")
+        distinct.mapInArrow(_count_words, "word long, label int")
         .groupBy("word")
         .agg(F.sum(toxic.cast("double")).alias("a"), F.sum((~toxic).cast("double")).alias("b"))
         .where((a > (a + b) * share) & (2 * (excess(a, share) + excess(b, 1 - share)) >= LEAST_G))
@@ -134,8 +137,7 @@ def fit_sample(sample: DataFrame, weights: dict[int, float]) -> ToxicityModel:
     order = np.argsort(words)
     model = ToxicityModel(words[order], scored["score"].to_numpy(float)[order])
     if len(words):
-        words_of_clean = 1.0 + sample.where(~toxic).agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0]
-        model.rate = _rate(scored["score"].to_numpy(float), (scored["b"].to_numpy(float) + 0.5) / words_of_clean)
+        model.rate = _rate(scored["score"].to_numpy(float), (scored["b"].to_numpy(float) + 0.5) / (1.0 + words_of_clean))
     _calibrate(sample, model, weights)
     return model
 

@@ -192,6 +192,19 @@ def test_toxicity(spark):
     assert bad.text[bad.passages[0].start : bad.passages[0].end].strip() == "nasty vile"
 
 
+def test_repeated_clean_text_makes_no_common_word_toxic(spark):
+    # Invented texts; copies of one clean text are a third of all.
+    draw = random.Random(3)
+    plain = lambda: draw.choices(["tree", "river", "stone", "cloud", "walk"], k=40)
+    texts = [(" ".join(plain() + (["nasty", "vile"] if i % 2 else []) + plain()), i % 2) for i in range(400)]
+    texts += [texts[0]] * 200
+    data = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_from_labels(data, data)
+    got = data.select("toxic", "text", toxicity.toxicity(data, F.col("text"), model).alias("x")).select("*", "x.*").collect()
+    assert len(model.words) == 2 and all(r.predicted == r.toxic for r in got)
+    assert {r.text[p.start : p.end].strip() for r in got for p in r.passages} == {"nasty vile"}
+
+
 def test_segments_match_all_splits():
     """Maximal segments: the best one first, then the best of what is left on either side."""
     draw = random.Random(4)
