@@ -43,9 +43,22 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "body": ({"head"}, set()),
+    "select": ({"select"}, set()),
+    "input": ({"select"}, set()),
+    "textarea": ({"select"}, set()),
 }
-_BARRIERS = frozenset(["table", "td", "th", "caption", "html", "button"])
+_BARRIERS = frozenset(["table", "td", "th", "caption", "html", "button", "object", "select"])
+#: Nothing in these ends an element around them.
+_SEALED = frozenset(["template", "foreignobject"])
+#: Elements that don't end the head.
+IN_HEAD = frozenset("html head base link meta title style script template noscript noframes".split())
+#: Parts of drawings and formulas that hold HTML.
+HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+#: HTML elements that end a drawing or formula left open.
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 #: Elements nested deeper than this join their parent, as in browsers.
@@ -53,76 +66,102 @@ DEEPEST = 256
 
 
 class Element:
-    __slots__ = ("tag", "children", "start")
+    __slots__ = ("tag", "children", "start", "hidden", "foreign")
 
-    def __init__(self, tag: str, start: int = 1) -> None:
+    def __init__(self, tag: str, start: int = 1, hidden: bool = False, foreign: bool = False) -> None:
         self.tag, self.start = tag, start
+        self.hidden = hidden  # itself or by an element around it
+        self.foreign = foreign  # part of a drawing or formula
         self.children: list[Element | str] = []
 
+    @property
+    def holds_foreign(self) -> bool:
+        return self.foreign and self.tag not in HOLDS_HTML
+
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of what a page shows."""
+    """Builds the tree of what a page shows.
+
+    Hidden elements are opened and closed like all others, but their parents
+    don't list them."""
+
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes")
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
-        self.hidden: list[str] = []  # open elements inside one that is not shown
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
-            if self.hidden[0] == "head" and (tag == "body" or tag in BLOCKS):
-                self.hidden.clear()  # the end tag of the head is optional
-            else:
-                if tag not in VOID and tag == self.hidden[0]:
-                    self.hidden.append(tag)
-                return
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in ("html", "body"):
             return
-        if tag in ENDS_PARAGRAPH:
-            self._end({"p"}, _BARRIERS)
-        if tag in IMPLIED_ENDS:
-            self._end(*IMPLIED_ENDS[tag])
-        found = dict(attrs)
-        if tag in HIDDEN or "hidden" in found or _CONCEALED.search(found.get("style") or ""):
-            if tag not in VOID:
-                self.hidden.append(tag)
-            return
+        if tag in ENDS_FOREIGN:
+            while self.open[-1].holds_foreign:
+                self.open.pop()
+        foreign = tag in ("svg", "math") or self.open[-1].holds_foreign
+        if not foreign:
+            if tag in ENDS_PARAGRAPH:
+                self._end({"p"}, _BARRIERS)
+            if tag in IMPLIED_ENDS:
+                self._end(*IMPLIED_ENDS[tag])
+        found, parent = dict(attrs), self.open[-1]
+        hidden = tag in HIDDEN or "hidden" in found or bool(_CONCEALED.search(found.get("style") or ""))
         number = found.get("start") or ""
-        element = Element(tag, int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1)
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        start = int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1
+        element = Element(tag, start, hidden or parent.hidden, foreign)
+        if not hidden:
+            parent.children.append(element)
+        if tag not in VOID and len(self.open) < (2 * DEEPEST if element.hidden else DEEPEST):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        """The slash closes drawings, formulas and their parts; it means nothing in HTML."""
+        foreign = tag in ("svg", "math") or (self.open[-1].holds_foreign and tag not in ENDS_FOREIGN)
+        depth = len(self.open)
+        self.handle_starttag(tag, attrs)
+        if foreign:
+            del self.open[depth:]
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[0]:
-                self.hidden.pop()
-            return
         if tag == "br":
             self.open[-1].children.append(Element("br"))
         elif tag not in ("html", "body"):
-            self._end({tag}, frozenset() if tag in ("table", "html") else _BARRIERS - {tag})
+            inline = tag not in BLOCKS and tag not in _BARRIERS
+            self._end({tag}, frozenset() if tag in ("table", "html") else _BARRIERS - {tag}, inline)
+
+    def _leave_head(self) -> None:
+        """The end tag of the head is optional: text and what can't be in a head end it."""
+        if self.open[-1].tag in ("head", "noscript") and "head" in [e.tag for e in self.open[-2:]]:
+            self._end({"head"}, frozenset())
+
+    def _end(self, tags: set[str], barriers: frozenset[str] | set[str], inline: bool = False) -> None:
+        """Closes everything from the outermost of ``tags`` that is open within the barriers.
 
-    def _end(self, tags: set[str], barriers: frozenset[str] | set[str]) -> None:
-        """Closes everything from the outermost of ``tags`` that is open within the barriers."""
+        If that is ``inline``, blocks that began in it stay open, unless it hid them."""
         at = None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 at = i
-            elif self.open[i].tag in barriers:
+            elif self.open[i].tag in barriers or self.open[i].tag in _SEALED:
                 break
             if at is not None and len(tags) == 1:
                 break
-        if at is not None:
+        if at is None:
+            return
+        hides = self.open[at].hidden and not self.open[at - 1].hidden
+        if inline and not hides and any(e.tag in BLOCKS for e in self.open[at + 1 :]):
+            del self.open[at]
+        else:
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.open[-1].children.append(data)
+        if data.strip():
+            self._leave_head()
+        self.open[-1].children.append(data)
 
 
 class _Lines:

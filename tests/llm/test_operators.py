@@ -228,3 +228,23 @@ def test_page_text():
     html += "<table><tr><td>ab<td>c<tr><td>d<td>eee</table><script>no</script>&amp;<br>z<pre>\n a  b\n</pre>"
     assert pages.page_text(html) == "ab c\n\n- 1\n- 2\n  1. q\n  2. r\n\nab  c\nd   eee\n\n&\nz\n\n a  b"
     assert pages.page_text(None) == ""
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<ul><li hidden>a<li>b</ul>text", "- b\n\ntext"),
+        ("<ul><li hidden>a<li hidden>b<li>c</ul>text", "- c\n\ntext"),
+        ('<p style="display:none">a<div>b</div>c', "b\nc"),
+        ("<table><tr><td hidden>a<td>b<tr hidden><td>c<tr><td>d</table>e", "b\nd\n\ne"),
+        ("a<svg/>b<math/>c", "abc"),
+        ("a<svg><path/><g></svg>b<svg><g><p>c", "ab\n\nc"),
+        ("<div hidden><div>a</div><b><div>b</b>c</div>d</div>e", "e"),
+        ("<b>a<div hidden>b</b>c</div>d", "ad"),
+        ("<p>a<template><p>b<li>c</template>d", "ad"),
+        ("<head><title>a<p>b</title><script>'<p>'</script><meta><p>c", "c"),
+        ("<head><title>a</title></head><body>b<br/>c", "b\nc"),
+    ],
+)
+def test_hidden_elements_end_like_others(html, text):
+    assert pages.page_text(html) == text
