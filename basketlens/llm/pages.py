@@ -5,13 +5,15 @@ are implied.  What is never shown (head, scripts, templates, hidden elements)
 is skipped.  The rest is rendered: blocks on lines of their own, paragraphs
 and headings with a blank line between them, list items with bullets or
 numbers and indentation, table cells in aligned columns, preformatted text as
-it stands.
+it stands.  Labels of drawings and parts of formulas stand in the line, as does
+what form fields are filled with.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,9 +22,12 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
-    "head title script style template noembed noframes datalist iframe object audio video canvas svg math "
-    "select textarea".split()
+    "head title script style template noembed noframes datalist iframe object audio video canvas".split()
 )
+#: What a drawing or formula only describes or keeps for reuse.
+HIDDEN_FOREIGN = frozenset("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+#: Parts of formulas that are set above, below or beside each other.
+APART = frozenset("mfrac msup msub msubsup munder mover munderover mroot mmultiscripts mtable mtr mlabeledtr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section "
@@ -43,6 +48,7 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
     "select": ({"select"}, set()),
     "input": ({"select"}, set()),
     "textarea": ({"select"}, set()),
@@ -54,6 +60,7 @@ _SEALED = frozenset(["template", "foreignobject"])
 IN_HEAD = frozenset("html head base link meta title style script template noscript noframes".split())
 #: Parts of drawings and formulas that hold HTML.
 HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+FIELDS = frozenset(["select", "optgroup", "option"])
 #: HTML elements that end a drawing or formula left open.
 ENDS_FOREIGN = frozenset(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
@@ -66,12 +73,13 @@ DEEPEST = 256
 
 
 class Element:
-    __slots__ = ("tag", "children", "start", "hidden", "foreign")
+    __slots__ = ("tag", "children", "start", "hidden", "foreign", "attributes")
 
     def __init__(self, tag: str, start: int = 1, hidden: bool = False, foreign: bool = False) -> None:
         self.tag, self.start = tag, start
         self.hidden = hidden  # itself or by an element around it
         self.foreign = foreign  # part of a drawing or formula
+        self.attributes: dict[str, str | None] = {}  # of form fields
         self.children: list[Element | str] = []
 
     @property
@@ -108,10 +116,17 @@ class TreeBuilder(HTMLParser):
                 self._end(*IMPLIED_ENDS[tag])
         found, parent = dict(attrs), self.open[-1]
         hidden = tag in HIDDEN or "hidden" in found or bool(_CONCEALED.search(found.get("style") or ""))
+        hidden = hidden or (foreign and tag in HIDDEN_FOREIGN)
         number = found.get("start") or ""
         start = int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1
         element = Element(tag, start, hidden or parent.hidden, foreign)
-        if not hidden:
+        if tag in FIELDS:
+            element.attributes = found
+        if foreign and tag == "text":
+            parent.children += [" ", element, " "] if not hidden else []
+        elif not hidden or (tag == "option" and parent.tag in FIELDS):  # a closed list shows its selected option even if that is hidden
+            if parent.tag in APART and parent.children:
+                parent.children.append(" ")
             parent.children.append(element)
         if tag not in VOID and len(self.open) < (2 * DEEPEST if element.hidden else DEEPEST):
             self.open.append(element)
@@ -161,7 +176,19 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._leave_head()
-        self.open[-1].children.append(data)
+        parent = self.open[-1]
+        if parent.tag in ("textarea", "title"):
+            data = unescape(data)  # the parser leaves these two as they are
+        if parent.holds_foreign and not any(e.tag in ("text", "math") for e in self.open):
+            return  # a drawing shows only the text of its labels
+        if parent.holds_foreign and parent.tag != "text" and not data.strip():
+            return
+        parent.children.append(data)
+
+    def close(self) -> None:
+        super().close()
+        if self.cdata_elem and self.rawdata:  # a field that is left open holds the rest of the page
+            self.handle_data(self.rawdata)
 
 
 class _Lines:
@@ -216,6 +243,13 @@ def _render(element: Element, out: _Lines) -> None:
             out.space()
             out.add(_raw(child).removeprefix("\n").rstrip("\n").split("\n"))
             out.gap = True
+        elif tag in ("select", "textarea"):
+            lines = _field(child)
+            if len(lines) == 1:
+                out.text(lines[0])
+            elif lines:
+                out.end_line()
+                out.add(lines)
         elif tag in ("li", "dd", "blockquote"):
             (out.space if tag == "blockquote" else out.end_line)()
             mark = "  "
@@ -244,7 +278,42 @@ def _block(element: Element) -> list[str]:
     return out.lines
 
 
+def _field(field: Element) -> list[str]:
+    """The lines that a form field shows: a text as it stands, all options of
+    a list box, or the selected option of a closed list."""
+    if field.tag == "textarea":
+        text = "".join(c for c in field.children if isinstance(c, str)).removeprefix("\n").rstrip("\n")
+        return text.split("\n") if text.strip() else []
+    size = field.attributes.get("size") or ""
+    is_box = "multiple" in field.attributes or (re.fullmatch("[0-9]{1,9}", size) is not None and int(size) > 1)
+    lines: list[str] = []
+    selected: list[str] = []
+    free: list[str] = []
+
+    def gather(element: Element, disabled: bool) -> None:
+        for child in element.children:
+            if isinstance(child, str):
+                continue
+            off = disabled or "disabled" in child.attributes
+            label = child.attributes.get("label") or ""
+            if child.tag == "option":
+                label = label or " ".join(_raw(child).split())
+                if "selected" in child.attributes:
+                    selected.append(label)
+                if not off:
+                    free.append(label)
+            if not child.hidden:
+                lines.append(label)
+            if child.tag != "option":
+                gather(child, off)
+
+    gather(field, False)
+    return [x for x in (lines if is_box else selected[-1:] or free[:1]) if x]
+
+
 def _raw(element: Element) -> str:
+    if element.tag in ("select", "textarea"):
+        return "\n".join(_field(element))
     return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _raw(c) for c in element.children)
 
 

@@ -248,3 +248,24 @@ def test_page_text():
 )
 def test_hidden_elements_end_like_others(html, text):
     assert pages.page_text(html) == text
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("so <math><mi>x</mi> <mo>=</mo>\n<mfrac><mn>1</mn><mn>2</mn></mfrac></math>.", "so x=1 2."),
+        ("<math><semantics><mi>y</mi><annotation>\\y</annotation></semantics></math>", "y"),
+        ("a<svg><title>t</title><style>s</style><g> <text>north <tspan>pole</tspan></text></g><text>south</text></svg>b", "a north pole south b"),
+        ("<svg><foreignObject><p>in<p>side</foreignObject></svg>", "in\n\nside"),
+        ("size <select><option>S<option selected>M<option>L</select> only", "size M only"),
+        ("<select><option disabled>S<option>M</select>", "M"),
+        ("<select><option hidden selected>pick one<option>M</select>", "pick one"),
+        ("<select multiple><optgroup label=all><option>S<option>M<optgroup label=no><option>L</select>", "all\nS\nM\nno\nL"),
+        ("<select hidden><option>S</select>a", "a"),
+        ("say <textarea>a &amp; <b></textarea>!", "say a & <b>!"),
+        ("<textarea>\na\n  b</textarea>c", "a\n  b\nc"),
+        ("<textarea>a<p>b", "a<p>b"),
+    ],
+)
+def test_fields_formulas_and_drawings_show_their_text(html, text):
+    assert pages.page_text(html) == text
