@@ -30,8 +30,19 @@ PATTERNS = {
 }
 #: What a text must hold for a pattern to be tried.
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
-#: Anything that may be an identifier: a word with a digit (and with ``LEAST_DIGITS`` of them, which is checked later).
-INSTANCE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+_IN_WORD, _WORD_START = r"[^\x20\x09-\x0D]", r"(?<![^\x20\x09-\x0D])"
+#: Digits, perhaps with separators in between, up to the end of a word or its closing punctuation.  IP numbers stand alone.
+_GROUP = (
+    r"(?![0-9]++(?:\.[0-9]++){3})\(*+[0-9]++(?:[().+/-]++[0-9]++)*+"
+    r"(?=[^\x20\x09-\x0D\p{L}0-9]*+(?![^\x20\x09-\x0D]))"
+)
+#: Anything that may be an identifier: a word with an @ inside, a run of digit
+#: groups, or another word with a digit (numbers need ``LEAST_DIGITS``, which is checked later).
+INSTANCE = _WORD_START + (
+    rf"(?:[^\x20\x09-\x0D@]++@{_IN_WORD}*[^\x20\x09-\x0D.,;:!?@]"
+    rf"|\+?{_GROUP}(?:\)?\x20{{1,2}}(?:[/-]\x20)?{_GROUP})*+"
+    rf"|[^\x20\x09-\x0D0-9]*+[0-9]{_IN_WORD}*+)"
+)
 LEAST_DIGITS = 4
 #: Rounds of scoring, the reliability from which a pattern counts, and the
 #: distinct known instances that it must have.
@@ -105,6 +116,11 @@ def _word_before(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
 
 
+def _fits(value: Column, kind: Column) -> Column:
+    """Whether an instance can be of a kind: only addresses have an @."""
+    return F.contains(value, F.lit("@")) == (kind == "email")
+
+
 def reliable_patterns(instances: DataFrame) -> DataFrame:
     """Scores a table of ``context``, ``value`` and ``kind`` (null if unknown).
 
@@ -121,7 +137,8 @@ def reliable_patterns(instances: DataFrame) -> DataFrame:
     patterns = None
     for _ in range(ROUNDS):
         if patterns is not None:
-            found = edges.where("known is null").join(patterns, "context").groupBy("value", "kind").agg(F.max("score").alias("trust"))
+            fitting = edges.where("known is null").join(patterns, "context").where(_fits(F.col("value"), F.col("kind")))
+            found = fitting.groupBy("value", "kind").agg(F.max("score").alias("trust"))
             trust = edges.where("known is not null").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("trust")).distinct().unionByName(found)
         patterns = (
             edges.join(trust, "value")
@@ -150,7 +167,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         lambda x: F.struct(x["start"], x["end"], x["kind"], x["value"]),
     )
     exact = exact_spans(F.col("text"))
-    loose = F.when(text.rlike("[0-9]{4}"), _spans(text, INSTANCE, "?")).otherwise(F.array().cast(_SPAN))
+    loose = F.when(text.rlike(f"@|(?:[0-9][^0-9]*+){{{LEAST_DIGITS}}}"), _spans(text, INSTANCE, "?")).otherwise(F.array().cast(_SPAN))
+    enough = lambda x: F.contains(x["value"], F.lit("@")) | (F.length(_digits(x["value"])) >= LEAST_DIGITS)
     covered = lambda x: F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
     with_context = lambda spans: F.transform(
         spans, lambda x: F.struct(x["start"], x["end"], x["kind"], x["value"], _word_before(text, x["start"]).alias("context"))
@@ -158,7 +176,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = (
         docs.select("doc_id", "text", F.concat(*exact.values()).alias("base"), loose.alias("loose"))
         .withColumn("base", ordered(F.col("base")))
-        .withColumn("loose", F.filter("loose", lambda x: (F.length(_digits(x["value"])) >= LEAST_DIGITS) & ~covered(x)))
+        .withColumn("loose", F.filter("loose", lambda x: enough(x) & ~covered(x)))
         .select(
             "doc_id",
             F.xxhash64("text").alias("text_hash"),
@@ -174,6 +192,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         each.where("kind = '?'")
         .drop("kind")
         .join(patterns, "context")
+        .where(_fits(F.col("value"), F.col("kind")))
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more"))
     )

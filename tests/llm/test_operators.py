@@ -148,6 +148,32 @@ def test_contexts_find_unseen_numbers(spark):
     assert not found.base and [(s.kind, s.start, s.end) for s in found.spans] == [("phone", 5, 12)]
 
 
+def test_contexts_find_whole_numbers_and_addresses(spark):
+    # Invented numbers and addresses; the card numbers of the first texts have right check digits.
+    cards = [f"4111 1111 {i:04d} " for i in range(20)]
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    cards = [next(c + f"{n:04d}" for n in range(1000, 1010) if luhn((c + f"{n:04d}").replace(" ", ""))) for c in cards]
+    texts = [f"call +1 222 333 {4000 + i} or card {c} or write a{i}@example.com" for i, c in enumerate(cards)]
+    cases = {
+        "call 555 123 4567, now": "call [PHONE], now",
+        "call (555) 123-4567 now": "call [PHONE] now",
+        "call 12 34 56 78": "call [PHONE]",
+        "card 4111 1111 1111 1112.": "card [CARD].",
+        "write jane@localhost.": "write [EMAIL].",
+        "call jane@localhost": "call jane@localhost",
+        "call 5550123 10.0.0.1 x": "call [PHONE] [IP] x",
+        "call 5550123 10:30": "call [PHONE] 10:30",
+    }
+    data = spark.createDataFrame(list(enumerate([*texts, *cases])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal_data.redact(data).collect()}
+    assert [got[20 + i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_long_runs_of_numbers(spark):
+    data = spark.createDataFrame([(1, "call " + "12 345 " * 50_000)], "doc_id long, text string")
+    assert personal_data.find_personal_data(data).first().spans == []
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_pack(docs, rows):
     from tokenizers import Tokenizer
