@@ -7,7 +7,10 @@ product.  If too few qualify, all windows are widened (virtual rehashing) and
 counted again, until the whole array is covered.
 
 Largest inner products become nearest neighbours by one more component that
-brings all vectors to the same length.
+brings all vectors to the same length.  That component must stay small for
+collisions to tell inner products apart, so vectors of similar length share an
+index.  Indexes are searched from the longest vectors on, until no vector left
+can be long enough.
 
 Vectors are dealt into blocks by a hash of their id, as are the queries.  Each
 pair of blocks is searched by one task, so that memory is bounded whatever the
@@ -30,6 +33,8 @@ COLLISIONS = 0.85
 #: Candidates to verify in a block before windows stop growing: this many for
 #: each neighbour wanted, and this share of the block.
 PER_NEIGHBOUR, SHARE = 8, 0.08
+#: How many times longer than the shortest the longest vector of an index may be.
+SPREAD = 1.25
 _RESULT = "query_id long, vec_id long, score double"
 
 
@@ -82,14 +87,21 @@ def _search(k: int):
         base, base_ids = vectors[~is_query], ids[~is_query]
         out = []
         if len(base) and is_query.any():
-            index = CollisionIndex(base)
-            wanted = int(PER_NEIGHBOUR * k + SHARE * len(base))
+            lengths = np.linalg.norm(base, axis=1)
+            shell = np.floor(np.log(lengths.max() / lengths) / np.log(SPREAD))
+            shells = [np.flatnonzero(shell == s) for s in np.unique(shell)]
+            indexes = [(rows, lengths[rows].max(), CollisionIndex(base[rows])) for rows in shells]
             for query, query_id in zip(vectors[is_query], ids[is_query]):
-                found = index.candidates(query, wanted + 1)
-                found = found[base_ids[found] != query_id]
-                scores = base[found] @ query
-                best = np.lexsort((base_ids[found], -scores))[:k]
-                out.append((np.full(len(best), query_id), base_ids[found[best]], scores[best]))
+                found, scores = np.zeros(0, np.int64), np.zeros(0)
+                for rows, longest, index in indexes:
+                    if len(found) == k and scores[-1] > longest * np.linalg.norm(query) * (1 + 1e-9):
+                        break
+                    more = rows[index.candidates(query, int(PER_NEIGHBOUR * k + SHARE * len(rows)) + 1)]
+                    more = more[base_ids[more] != query_id]
+                    found, scores = np.append(found, more), np.append(scores, base[more] @ query)
+                    best = np.lexsort((base_ids[found], -scores))[:k]
+                    found, scores = found[best], scores[best]
+                out.append((np.full(len(found), query_id), base_ids[found], scores))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 

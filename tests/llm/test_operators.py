@@ -110,6 +110,25 @@ def test_nearest(spark):
     assert hits >= 0.9 * 300
 
 
+@pytest.mark.parametrize("lengths", ["one long", "spread"])
+def test_nearest_among_unequal_lengths(spark, lengths):
+    draw = np.random.default_rng(2)
+    vectors = draw.standard_normal((4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if lengths == "one long":
+        vectors[7] *= 50
+    else:
+        vectors *= np.exp(draw.standard_normal(4000))[:, None]
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(data, data.where("vec_id % 100 = 0"), 10).collect()
+    hits = 0
+    for q in range(0, 4000, 100):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.95 * 400
+
+
 def test_mix(docs, rows):
     facts = mixing.sized(docs)
     got = mixing.mix(facts, mixing.mixing_plan(facts)).collect()
