@@ -23,7 +23,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no known language."""
+    """Drops documents without a letter, which have no language, and names the
+    likeliest language of those that have no ``lang``.  All others stay."""
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
