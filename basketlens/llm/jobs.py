@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import fingerprints, language_id, mixing, nearest, packing, pages, personal_data
-from basketlens.llm import repeated_passages, similar_documents, toxicity
+from basketlens.llm import repeated_passages, similar_documents, toxicity, url_rules
 from basketlens.llm.tables import checkpoint_folder, held_out, table
 
 
@@ -85,3 +85,39 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return table(spark, data_dir, "pages").select("page_id", "url", pages.visible_text(F.col("html")).alias("text"))
+
+
+#: Which sites' pages to take: host, path and verdict.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the site rules let each page in, and the rule that says so.
+    Pages that no rule names are let in."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    judged = url_rules.judge(table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+# DuckDB statement: every page against every rule.
+PAGE_VERDICTS_SQL = """
+WITH part AS (
+  SELECT page_id, translate(coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 1, 's'), ''),
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+         coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 2, 's'), '') AS path
+  FROM pages),
+rules(site, start, verdict) AS (VALUES
+  ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+  ('net', '/es/', 'block'), ('net', '/fr/', 'block'))
+SELECT page_id, host, path, rule.found AS rule, coalesce(rule.verdict, 'allow') AS verdict
+FROM (SELECT part.*, (
+        SELECT {'found': arg_max(site || start, length(site || start)), 'verdict': arg_max(verdict, length(site || start))}
+        FROM rules WHERE ends_with('.' || host, '.' || site) AND starts_with(path, start)) AS rule
+      FROM part)
+"""
