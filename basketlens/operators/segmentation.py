@@ -4,8 +4,8 @@
 2. ``standardize``: z = (x - mean) / population deviation; a constant
    column scores 0.  The statistics are a one-row table kept for scoring
    later buyers.
-3. Clustering: MLlib k-means (k-means|| start) from several seeds, each
-   finished with Lloyd steps run as DataFrame aggregations until every buyer
+3. Clustering: k-means from several seeds, for one or many numbers of
+   clusters, all advanced by the same passes over the buyers until every buyer
    sits nearest the mean of its own cluster; the lowest-cost start wins.
 4. Naming: clusters in ascending order of mean raw monetary are named
    Hibernating, Potential Loyalists, Champions.
@@ -15,12 +15,13 @@ Only model-sized data (k centres, k profile rows) ever reaches the driver.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,6 @@ FIXED_CENTRES = [(1.0, -1.0, -1.0), (0.0, 0.0, 0.0), (-1.0, 1.0, 1.0)]
 DEFAULT_K = 3
 DEFAULT_RESTARTS = 10
 DEFAULT_SEED = 42
-DEFAULT_MAX_ITER = 300
-DEFAULT_TOL = 1e-4
 
 
 # --------------------------------------------------------------- scaling
@@ -108,119 +107,132 @@ class KMeansResult:
     chosen: int = 0
 
 
-#: Tasks of each k-means step.  Seeded starts depend on it, so it is the same at every size.
-PARTITIONS = 16
+#: Expected number of points on which starts settle before they go over all points.
+START_POINTS = 20_000
 
 
-def _prepared(z_points: DataFrame, cols: list[str], partitions: int) -> DataFrame:
-    """Vectors in a fixed layout: hash-partitioned by key and sorted within
-    partitions, so seeded fits repeat exactly on the same input."""
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(
-        z_points.select("customer_id", *cols)
-    )
-    return vec.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-
-
-def _means_and_cost(points: DataFrame, centres: list[tuple[float, ...]], cols: list[str]):
-    assigned = nearest_centre(points, centres, cols)
-    rows = (
-        assigned.groupBy("cluster")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("distance") * F.col("distance")).alias("sse"),
-            *[F.avg(c).alias(c) for c in cols],
-        )
-        .collect()
-    )
-    means = list(centres)
-    sizes = [0] * len(centres)
-    cost = 0.0
-    for r in rows:
-        i = r["cluster"]
-        sizes[i] = r["n"]
-        means[i] = tuple(float(r[c]) for c in cols)
-        cost += float(r["sse"])
-    return means, sizes, cost
-
-
-def _close(a: list[tuple[float, ...]], b: list[tuple[float, ...]], tol: float = 1e-9) -> bool:
-    return all(
-        abs(x - y) <= tol * max(1.0, abs(x), abs(y)) for ca, cb in zip(a, b) for x, y in zip(ca, cb)
-    )
-
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, a column for each centre."""
+    return ((points[:, None, :] - centres[None]) ** 2).sum(2)
 
-def lloyd_finish(
-    points: DataFrame, centres: list[tuple[float, ...]], cols: list[str] = Z_COLUMNS, max_steps: int = 1000
-) -> tuple[list[tuple[float, ...]], list[int], float]:
-    """Lloyd steps until each centre is the mean of the points nearest it.
 
-    Each step is one aggregation (k rows to the driver).  Returns the final
-    centres, cluster sizes and the within-cluster sum of squares.  Raises an
-    error if the centres still move after ``max_steps``.
-    """
-    current = [tuple(float(v) for v in c) for c in centres]
-    sizes: list[int] = []
-    cost = float("nan")
+def _start(points: np.ndarray, k: int, seed: int, max_steps: int) -> np.ndarray:
+    """First centres: ``k`` of the points, drawn one after another with
+    probabilities in proportion to the squared distance to the nearest so far,
+    then moved to the means of the points nearest them until they settle."""
+    draw = np.random.default_rng(seed)
+    centres = points[draw.integers(len(points), size=1)]
+    while len(centres) < k:
+        far = np.cumsum(_distances(points, centres).min(1))
+        # With fewer distinct points than centres, one of them is repeated.
+        centres = np.vstack([centres, points[min(np.searchsorted(far, draw.random() * far[-1], "right"), len(points) - 1)]])
     for _ in range(max_steps):
-        means, sizes, cost = _means_and_cost(points, current, cols)
-        if _close(means, current):
-            return current, sizes, cost
-        current = means
-    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
-
-
-def kmeans_fit(
+        own = _distances(points, centres).argmin(1)
+        sizes = np.bincount(own, minlength=k)
+        sums = np.stack([np.bincount(own, x, k) for x in points.T], 1)
+        means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
+        if np.allclose(means, centres, rtol=1e-9, atol=1e-9):
+            break
+        centres = means
+    return centres
+
+
+def _starts(z_points: DataFrame, cols: list[str], places: list[tuple[int, int]], seed: int, max_steps: int) -> dict[int, np.ndarray]:
+    """First centres for each place (k, start), worked out side by side on about
+    ``START_POINTS`` points, chosen by a hash of their key, or all if there are fewer."""
+    share = START_POINTS / max(z_points.count(), 1)
+    drawn = F.pmod(F.xxhash64("customer_id"), F.lit(1 << 30)) < share * (1 << 30)
+    chosen = z_points.where(drawn).select(*cols).toArrow().sort_by([(c, "ascending") for c in cols])
+    if not len(chosen):
+        return {n: np.zeros((k, len(cols))) for n, (k, _) in enumerate(places)}
+    sample = np.stack([chosen[c].to_numpy() for c in cols], 1).astype(float)
+
+    @F.pandas_udf("array<double>")
+    def centres(numbers: pd.Series) -> pd.Series:
+        found = [_start(sample, places[n][0], seed + places[n][1], max_steps) for n in numbers]
+        return pd.Series([c.ravel() for c in found])
+
+    session = z_points.sparkSession
+    rows = session.range(0, len(places), 1, min(len(places), session.sparkContext.defaultParallelism))
+    return {r.id: np.array(r.centres).reshape(-1, len(cols)) for r in rows.select("id", centres("id").alias("centres")).collect()}
+
+
+def _step(points: DataFrame, fits: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+    """The means of the points nearest each centre and their cost, for all
+    sets of centres in one pass.  A centre without points stays."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {fit: np.zeros((len(c), c.shape[1] + 2)) for fit, c in fits.items()}
+        for batch in batches:
+            rows = np.stack([c.to_numpy() for c in batch.columns], 1).astype(float)
+            for fit, centres in fits.items():
+                distance = _distances(rows, centres)
+                own = distance.argmin(1)
+                for i, values in enumerate([np.ones(len(rows)), distance.min(1), *rows.T]):
+                    total[fit][:, i] += np.bincount(own, values, len(centres))
+        numbers = np.repeat(list(total), [len(t) for t in total.values()]).astype(np.int32)
+        places = np.concatenate([np.arange(len(t), dtype=np.int32) for t in total.values()])
+        columns = [numbers, places, *np.concatenate(list(total.values())).T]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["fit", "cluster", *names])
+
+    names = ["n", "sse", *points.columns]
+    parts = points.mapInArrow(sums, "fit int, cluster int, " + ", ".join(f"{c} double" for c in names))
+    after = {fit: (centres.copy(), 0.0) for fit, centres in fits.items()}
+    for fit, cluster, n, sse, *total in parts.groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in names]).collect():
+        means, cost = after[fit]
+        if n:
+            means[cluster] = np.array(total) / n
+        after[fit] = means, cost + sse
+    return after
+
+
+def kmeans_fits(
     z_points: DataFrame,
-    k: int = DEFAULT_K,
+    ks: Iterable[int],
     restarts: int = DEFAULT_RESTARTS,
     seed: int = DEFAULT_SEED,
     cols: list[str] = Z_COLUMNS,
-    max_iter: int = DEFAULT_MAX_ITER,
-    tol: float = DEFAULT_TOL,
-    partitions: int = PARTITIONS,
-    parallel_starts: int = 10,
-) -> KMeansResult:
-    """Best of ``restarts`` seeded k-means fits (seeds ``seed`` .. ``seed + restarts - 1``).
-
-    ``partitions`` is the number of tasks of each step; raise it for more than
-    some hundred million buyers.
-
-    k = 1 has the closed form: the centre is the mean and the cost is the sum
-    of squared deviations.
-    """
-    if k < 1:
+    max_steps: int = 1000,
+) -> dict[int, KMeansResult]:
+    """The best of ``restarts`` seeded k-means fits for each k.
+
+    Starts settle on a bounded sample first.  Then all starts of all k advance
+    together over all points: each pass is one aggregate that moves every
+    centre to the mean of the points nearest it, so the number of passes is
+    that of the slowest fit.  A fit is done when each centre is the mean of its
+    points.  Only the sample and centres reach the driver.  Raises an error if
+    some centres still move after ``max_steps``."""
+    ks = sorted(set(ks))
+    if not ks or ks[0] < 1:
         raise ValueError("k must be at least 1")
-    prepared = _prepared(z_points, cols, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    places = [(k, i) for k in ks for i in range(restarts)]
+    open_fits = _starts(z_points, cols, places, seed, max_steps)
+    points = z_points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        points = prepared.drop("features")
-        if k == 1:
-            means, sizes, cost = _means_and_cost(
-                points, [tuple(0.0 for _ in cols)], cols
-            )
-            centre, _, cost = lloyd_finish(points, means, cols)
-            return KMeansResult(1, centre, cost, [cost] * restarts, 0)
-        prepared.count()
-
-        def one_start(i: int):
-            model = KMeans(
-                k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features", initMode="k-means||"
-            ).fit(prepared)
-            centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-            while len(centres) < k:
-                centres.append(centres[-1])
-            return lloyd_finish(points, centres, cols)
-
-        # Starts are independent Spark jobs; submitting them from a few driver
-        # threads lets the scheduler interleave their small stages.  Each
-        # start's result depends only on its seed.
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_starts, restarts))) as pool:
-            finished = list(pool.map(one_start, range(restarts)))
-        results = [(cost, final, sizes) for final, sizes, cost in finished]
-        costs = [r[0] for r in results]
-        best = min(range(len(results)), key=lambda j: (costs[j], j))
-        return KMeansResult(k, results[best][1], costs[best], costs, best)
+        done: dict[int, tuple[np.ndarray, float]] = {}
+        for _ in range(max_steps):
+            after = _step(points, open_fits)
+            settled = {n: a for n, a in after.items() if np.allclose(a[0], open_fits[n], rtol=1e-9, atol=1e-9)}
+            done |= settled
+            open_fits = {n: means for n, (means, _) in after.items() if n not in settled}
+            if not open_fits:
+                break
+        else:
+            raise RuntimeError(f"k-means has not settled after {max_steps} steps")
     finally:
-        prepared.unpersist()
+        points.unpersist()
+    results = {}
+    for k in ks:
+        own = [done[n] for n, (of, _) in enumerate(places) if of == k]
+        costs = [cost for _, cost in own]
+        best = costs.index(min(costs))
+        results[k] = KMeansResult(k, [tuple(c) for c in own[best][0].tolist()], costs[best], costs, best)
+    return results
+
+
+def kmeans_fit(z_points: DataFrame, k: int = DEFAULT_K, **settings) -> KMeansResult:
+    """The best of several seeded k-means fits for one k (see ``kmeans_fits``)."""
+    return kmeans_fits(z_points, [k], **settings)[k]
 
 
 def kmeans_clusters(z_points: DataFrame, result: KMeansResult, cols: list[str] = Z_COLUMNS) -> DataFrame:

@@ -105,7 +105,7 @@ def kmeans_restart_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest within-cluster sum of squares for k = 1..10."""
     z = scored_buyers(clean_lines(spark, data_dir))
-    rows = [(k, float(segmentation.kmeans_fit(z, k=k).cost)) for k in range(1, 11)]
+    rows = [(k, fit.cost) for k, fit in segmentation.kmeans_fits(z, range(1, 11)).items()]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import segmentation
 from basketlens.operators import rfm as rfm_ops
+from basketlens.plans import segments
 
 
 def _planted(spark, seed=3):
@@ -60,6 +62,40 @@ def test_k1_cost_is_3n(spark):
     assert fit.cost == pytest.approx(3 * 300)
 
 
+@pytest.mark.parametrize("start_points", [40, 20_000])
+def test_every_k_settles_on_means(spark, monkeypatch, start_points):
+    """Whether starts settle on few points or all, each centre is in the end the
+    mean of all points nearest it, and the cost is what these are apart."""
+    monkeypatch.setattr(segmentation, "START_POINTS", start_points)
+    z = segmentation.standardize(rfm_ops.with_logs(_planted(spark))).repartition(3)
+    points = np.array([[r[c] for c in segmentation.Z_COLUMNS] for r in z.collect()])
+    fits = segmentation.kmeans_fits(z, range(1, 11), restarts=4)
+    assert list(fits) == list(range(1, 11))
+    for k, fit in fits.items():
+        distance = ((points[:, None] - np.array(fit.centres)) ** 2).sum(2)
+        own = distance.argmin(1)
+        assert fit.cost == pytest.approx(distance.min(1).sum())
+        assert fit.cost == min(fit.restart_costs) and len(fit.restart_costs) == 4
+        for i in set(own):
+            assert np.allclose(points[own == i].mean(0), fit.centres[i], atol=1e-6)
+    costs = [fit.cost for fit in fits.values()]
+    assert costs[0] == pytest.approx(900) and costs[2] < 0.05 * costs[0]
+    assert costs == sorted(costs, reverse=True)
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    same = spark.createDataFrame([(str(i), 1.0 * (i % 2)) for i in range(9)], "customer_id string, z double")
+    assert segmentation.kmeans_fit(same, k=4, restarts=2, cols=["z"]).cost == 0
+    assert segmentation.kmeans_fit(same.limit(0), k=2, restarts=2, cols=["z"]).cost == 0
+
+
+def test_elbow_curve(spark, data_root):
+    curve = {r["k"]: r["inertia"] for r in segments.elbow_curve(spark, f"{data_root}/sf0.001").collect()}
+    buyers = segments.standardize_rfm(spark, f"{data_root}/sf0.001").count()
+    assert list(curve) == list(range(1, 11))
+    assert curve[1] == pytest.approx(3 * buyers) and max(curve.values()) == curve[1]
+
+
 def test_naming_needs_three_clusters(spark):
     profile = spark.createDataFrame([(0, 1, 1.0, 1.0, 5.0), (1, 1, 1.0, 1.0, 6.0)],
                                     "cluster int, customers bigint, recency double, frequency double, monetary double")

@@ -3,14 +3,15 @@
 import pytest
 
 from basketlens.operators.cleaning import keep_sales
-from basketlens.operators.segmentation import lloyd_finish
+from basketlens.operators import segmentation
 from basketlens.streaming.upsert import _commits
 
 
-def test_unsettled_clusters_are_an_error(spark):
-    points = spark.createDataFrame([(str(i), float(i)) for i in range(20)], "customer_id string, z double")
+def test_unsettled_clusters_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segmentation, "START_POINTS", 5)
+    points = spark.createDataFrame([(str(i), float(i * i)) for i in range(60)], "customer_id string, z double")
     with pytest.raises(RuntimeError, match="settled"):
-        lloyd_finish(points, [(0.0,), (1.0,)], ["z"], max_steps=1)
+        segmentation.kmeans_fit(points, k=3, cols=["z"], max_steps=1)
 
 
 def test_missing_commit_log_is_empty(spark, tmp_dir):
