@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 
 from basketlens.session import work_dir
 
+#: Training rows of each class that a forest learns from.  Its trees have no
+#: depth limit in practice, so without a bound they grow with the rows, and all
+#: trees are held by the driver.
+FOREST_ROWS = 10_000
 FOREST_PARAMS = dict(num_trees=100, max_depth=30, features_per_split="2", seed=42, max_bins=32)
 TUNED_BOOSTED_PARAMS = dict(rounds=150, step=0.05, max_depth=5, seed=42, max_bins=32)
 SCRIPT_BOOSTED_PARAMS = dict(rounds=100, step=0.3, max_depth=6, seed=42, max_bins=32)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import elapsed_days, shift_days
 from basketlens.operators.anchors import CHURN_HORIZON_DAYS, earliest, latest
-from basketlens.operators.features import invoice_rollup
 
 WELCOME_BACK_DAYS = 45
 SILENT_DAYS = 60
@@ -156,45 +155,60 @@ def sliding_snapshots(clean: DataFrame, history_months: int = 9, target_months:
 
     Cutoffs c are month-start midnights with c - 9 months at or after the
     start of the first clean line's month and c + 3 months at or before the
-    last clean line.  A line at time t is history for the cutoffs
-    month_start(t) + 1..9 months and target for month_start(t) - 0..2
-    months, so every invoice expands to at most 12 (cutoff, role) rows; no
-    join against a cutoff table is needed.  Rows then group by
-    (cutoff, buyer) with a partial aggregate before the shuffle.
+    last clean line.
+
+    Lines are summed by buyer and month once.  Frames that slide over a buyer's
+    months combine these sums, so no line or invoice is copied.  An invoice
+    with lines in several months is in the count of each; where a frame holds
+    both its month and the one before, it is taken off again.
     """
-    inv = invoice_rollup(clean)
-    first_month = F.date_trunc("MONTH", earliest(inv, "invoice_ts")).cast("timestamp_ntz")
-    last_ts = latest(inv, "invoice_ts")
-    month = F.date_trunc("MONTH", F.col("invoice_ts")).cast("timestamp_ntz")
-    offsets = F.sequence(F.lit(-(target_months - 1)), F.lit(history_months))
-    expanded = inv.select(
-        "customer_id", "invoice", "invoice_ts", "spend", F.explode(offsets).alias("k"), month.alias("m")
-    ).select(
-        "customer_id",
-        "invoice",
-        "invoice_ts",
-        "spend",
-        (F.col("k") >= 1).alias("is_history"),
-        F.add_months(F.col("m").cast("date"), F.col("k")).cast("timestamp_ntz").alias("cutoff"),
+    number = F.year("invoice_ts") * 12 + F.month("invoice_ts") - 1
+    parts = clean.groupBy("customer_id", "invoice", number.alias("month")).agg(
+        F.max("invoice_ts").alias("last_ts"), F.sum("total_price").alias("spend")
     )
-    valid = expanded.where(
-        (F.add_months(F.col("cutoff").cast("date"), -history_months).cast("timestamp_ntz") >= first_month)
-        & (F.add_months(F.col("cutoff").cast("date"), target_months).cast("timestamp_ntz") <= last_ts)
+    first_month, last_ts = earliest(parts, "month"), latest(parts, "last_ts")
+    gap = F.col("month") - F.lag("month").over(Window.partitionBy("customer_id", "invoice").orderBy("month"))
+    gaps = range(1, history_months)
+    months = (
+        parts.withColumn("gap", F.when(F.col("invoice").isNotNull(), gap))
+        .groupBy("customer_id", "month")
+        .agg(
+            F.max("last_ts").alias("last_ts"),
+            F.sum("spend").alias("spend"),
+            F.count("invoice").alias("invoices"),
+            *[F.count_if(F.col("gap") == g).alias(f"again{g}") for g in gaps],
+        )
     )
-    hist = F.col("is_history")
-    per = valid.groupBy("cutoff", "customer_id").agg(
-        F.max(F.when(hist, F.col("invoice_ts"))).alias("last_ts"),
-        F.count_distinct(F.when(hist, F.col("invoice"))).alias("frequency"),
-        F.sum(F.when(hist, F.col("spend"))).alias("spend"),
-        F.max(F.when(~hist, F.lit(1))).alias("in_target"),
+    # A row for each month in which the buyer's history can be looked back on.
+    buyer = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.lead("month").over(buyer) - F.col("month") - 1, F.lit(history_months))
+    later = F.sequence(F.lit(0), F.least(until, F.lit(history_months)))
+    values = [c for c in months.columns if c not in ("customer_id", "month")]
+    rows = months.withColumn("later", later).withColumn("later", F.explode("later")).select(
+        "customer_id",
+        (F.col("month") + F.col("later")).alias("month"),
+        *[F.when(F.col("later") == 0, F.col(c)).alias(c) for c in values],
+    )
+    history = lambda f, c, shorter=0: f(c).over(buyer.rangeBetween(shorter - history_months, -1))
+    again = [F.coalesce(history(F.sum, f"again{g}", g), F.lit(0)) for g in gaps]
+    cutoff = lambda months: F.make_date(F.floor(months / 12).cast("int"), months % 12 + 1, F.lit(1)).cast("timestamp_ntz")
+    snapshots = rows.select(
+        "customer_id",
+        "month",
+        cutoff(F.col("month")).alias("cutoff"),
+        history(F.max, "last_ts").alias("last_ts"),
+        sum((-x for x in again), history(F.sum, "invoices")).alias("frequency"),
+        history(F.sum, "spend").alias("spend"),
+        F.count("last_ts").over(buyer.rangeBetween(0, target_months - 1)).alias("target"),
     )
-    return per.where(F.col("last_ts").isNotNull()).select(
+    full = (F.col("month") - history_months >= first_month) & (cutoff(F.col("month") + target_months) <= last_ts)
+    return snapshots.where(F.col("last_ts").isNotNull() & full).select(
         "cutoff",
         "customer_id",
         elapsed_days("last_ts", "cutoff").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
         F.col("spend").cast("double").alias("monetary"),
-        F.when(F.col("in_target").isNull(), 1).otherwise(0).cast("int").alias("is_churn"),
+        F.when(F.col("target") == 0, 1).otherwise(0).cast("int").alias("is_churn"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Hold-out split and row weights.
+"""Hold-out split, bounded samples and row weights.
 
 The split ranks buyers by a seeded 64-bit hash of their id and puts the
 lowest ceil(fraction x n) in test.  It needs no global sort: the hash's top
@@ -56,6 +56,18 @@ def holdout_split(
     )
 
 
+def label_sample(rows: DataFrame, rows_each: int, label: str = "is_churn", seed: int = DEFAULT_SEED, key: str = "customer_id") -> DataFrame:
+    """About ``rows_each`` rows of each label, chosen by a seeded hash of their
+    key; all rows of labels that have no more.
+
+    Bounds what a model is fitted on, and with it the size of trees that grow
+    until they tell all rows apart."""
+    counts = rows.groupBy(label).agg((F.lit(float(rows_each)) / F.count(F.lit(1))).alias("_share"))
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(int(seed))), F.lit(1 << 30)) / float(1 << 30)
+    # One row per class: a bounded broadcast.
+    return rows.join(F.broadcast(counts), label).where(place < F.col("_share")).select(*rows.columns)
+
+
 def balanced_weights(train: DataFrame, label: str = "is_churn") -> DataFrame:
     """Row weight n / (k x n_c) from the training rows only.
 

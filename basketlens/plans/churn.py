@@ -34,8 +34,10 @@ def notebook_split(clean: DataFrame) -> DataFrame:
     return split_features(features.notebook_features(clean))
 
 
-def fit_forest(split: DataFrame, feature_cols: list[str] = NOTEBOOK) -> PipelineModel:
-    train = sampling.balanced_weights(split.where(~F.col("is_test")))
+def fit_forest(split: DataFrame, feature_cols: list[str] = NOTEBOOK, rows_each: int = churn_models.FOREST_ROWS) -> PipelineModel:
+    """A class-balanced forest of the training rows, of which at most about
+    ``rows_each`` of each class are used."""
+    train = sampling.balanced_weights(sampling.label_sample(split.where(~F.col("is_test")), rows_each))
     return churn_models.fit(churn_models.forest_pipeline(feature_cols, **churn_models.FOREST_PARAMS), train)
 
 

@@ -1,10 +1,13 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import churn_models, metrics, sampling
 from basketlens.operators.features import NOTEBOOK_FEATURES
+from basketlens.plans import churn
 from basketlens.plans.churn import fit_boosted, fit_forest, holdout_predictions
+from basketlens.session import output_path
 from basketlens.sources import sinks
 
 
@@ -50,3 +53,35 @@ def test_boosted_learns_and_reloads(spark, tmp_dir):
     a = {r["customer_id"]: (r["probability"], r["prediction"]) for r in pred.collect()}
     b = {r["customer_id"]: (r["probability"], r["prediction"]) for r in again.collect()}
     assert a == b
+
+
+def test_forest_stops_growing_with_the_buyers(spark):
+    """Trees that tell all rows apart grow with the rows they learn from."""
+    nodes = lambda n, rows_each: fit_forest(_planted(spark, n), rows_each=rows_each).stages[-1].totalNumNodes
+    assert nodes(1500, 10_000) > 1.8 * nodes(500, 10_000)
+    assert nodes(1500, 100) < 1.2 * nodes(500, 100)
+
+
+def test_label_sample(spark):
+    rows = spark.range(9000).selectExpr("cast(id as string) as customer_id", "if(id < 200, 1, 0) as is_churn", "id as value")
+    sample = sampling.label_sample(rows, 1000)
+    assert sample.columns == rows.columns
+    counts = {r["is_churn"]: r["count"] for r in sample.groupBy("is_churn").count().collect()}
+    assert counts[1] == 200 and 850 < counts[0] < 1150
+    assert sample.exceptAll(sampling.label_sample(rows.repartition(7), 1000)).isEmpty()
+
+
+def test_compared_models_share_a_holdout_and_the_boosted_one_is_saved(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = {r["model"]: r.asDict() for r in churn.compare_churn_models(spark, folder).collect()}
+    split = churn.notebook_split(churn.scan_clean_csv(spark, folder))
+    buyers = split.count()
+    assert set(got) == {"forest", "boosted"}
+    assert {r["test_rows"] for r in got.values()} == {-(-buyers // 5)}
+    saved = sinks.load_model(output_path(spark, folder, "churn_boosted_compared"))
+    rows = [(r["is_churn"], r["prediction"]) for r in holdout_predictions(saved, split).collect()]
+    hits, found, churned = (sum(map(f, rows)) for f in (lambda r: r == (1, 1), lambda r: r[1] == 1, lambda r: r[0] == 1))
+    assert got["boosted"]["accuracy"] == pytest.approx(sum(a == b for a, b in rows) / len(rows))
+    assert got["boosted"]["recall"] == pytest.approx(hits / churned if churned else 0)
+    assert got["boosted"]["precision"] == pytest.approx(hits / found if found else 0)
+    assert all(0 <= r[c] <= 1 for r in got.values() for c in ("accuracy", "recall", "precision"))
