@@ -1,121 +1,52 @@
-"""A stored per-buyer RFM table kept current by merging landing batches.
+"""A stored per-buyer RFM table kept current as invoice lines land.
 
-Store layout under ``store_dir``:
+The store has two Parquet tables:
 
-* ``customers/version=<n>``: the table after the n-th merge (copy on write);
-* ``invoices/batch=<id>``: each batch's lines summed by buyer and invoice, so
-  an invoice whose lines land in several batches counts once;
-* ``commits/<id>``: one marker row per merged batch, written last.
+* ``invoices``, a partition for each landing month (``batch``): that month's
+  lines summed by buyer and invoice;
+* ``customers``, one row per buyer: one aggregate over all of ``invoices``.
 
-A batch is committed only once its marker exists, so a crash mid-merge
-leaves output that the next attempt replaces, and re-applying a committed
-batch is a no-op.  Every step is a DataFrame job; the joins are on buyer
-(one row per buyer on both sides) or on (buyer, invoice).
+Merging a month replaces its partition, so a month that is merged again, after
+a crash or a late correction, never counts twice.  An invoice whose lines land
+in several months counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.operators.cleaning import clean_transactions
+from basketlens.sources import sinks
 
-CUSTOMER_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("first_invoice_ts", T.TimestampNTZType()),
-        T.StructField("last_invoice_ts", T.TimestampNTZType()),
-        T.StructField("frequency", T.LongType()),
-        T.StructField("spend", T.DecimalType(38, 3)),
-    ]
-)
-PAIR_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("invoice", T.StringType())])
-
-
-COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("version", T.LongType())])
-
-
-def _commits(spark: SparkSession, store_dir: str) -> list[dict]:
-    """Committed merges in version order (one small row per merged batch)."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{store_dir}/commits").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable log is not an empty one
-            raise
-        return []
-    return sorted(({"batch": r["batch"], "version": r["version"]} for r in rows), key=lambda c: c["version"])
-
-
-def _write_commit(spark: SparkSession, store_dir: str, record: dict) -> None:
-    marker = spark.createDataFrame([(record["batch"], int(record["version"]))], COMMIT_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(f"{store_dir}/commits/{record['batch']}")
-
-
-def current_customers(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored table as of the latest committed merge (empty before any)."""
-    commits = _commits(spark, store_dir)
-    if not commits:
-        return spark.createDataFrame([], CUSTOMER_SCHEMA)
-    return spark.read.parquet(f"{store_dir}/customers/version={commits[-1]['version']}")
-
-
-def _known_pairs(spark: SparkSession, store_dir: str, commits: list[dict]) -> DataFrame:
-    paths = [f"{store_dir}/invoices/batch={c['batch']}" for c in commits]
-    if not paths:
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    return spark.read.schema(PAIR_SCHEMA).parquet(*paths)
-
-
-def merge_batch(spark: SparkSession, store_dir: str, batch_id: str, lines: DataFrame) -> bool:
-    """Merge one batch of raw landing lines; returns False if already merged."""
-    commits = _commits(spark, store_dir)
-    if any(c["batch"] == batch_id for c in commits):
-        return False
-    version = (commits[-1]["version"] + 1) if commits else 1
-    clean = clean_transactions(lines)
-    # Written first, so that the batch's lines are read once.
-    invoices_path = f"{store_dir}/invoices/batch={batch_id}"
-    clean.groupBy("customer_id", "invoice").agg(
-        F.min("invoice_ts").alias("first_ts"),
-        F.max("invoice_ts").alias("last_ts"),
-        F.sum("total_price").alias("spend"),
-    ).write.mode("overwrite").parquet(invoices_path)
-    batch_inv = spark.read.parquet(invoices_path)
-    new_pairs = (
-        batch_inv.where(F.col("invoice").isNotNull())
-        .select("customer_id", "invoice")
-        .join(_known_pairs(spark, store_dir, commits), ["customer_id", "invoice"], "left_anti")
+
+def merge_landed(lines: DataFrame, store_dir: str) -> None:
+    """Merge raw lines of one or more landing months into the store.
+
+    ``lines`` holds all lines of each month that it has any clean lines of.
+    Other months stay as they are stored."""
+    batch = F.coalesce(F.date_format("loaded_at", "yyyy-MM"), F.lit("unknown")).alias("batch")
+    invoices = clean_transactions(lines).groupBy(batch, "customer_id", "invoice").agg(
+        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"), F.sum("total_price").alias("spend")
     )
-    new_counts = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_invoices"))
-    delta = (
-        batch_inv.groupBy("customer_id")
-        .agg(F.min("first_ts").alias("d_first"), F.max("last_ts").alias("d_last"), F.sum("spend").alias("d_spend"))
-        .join(new_counts, "customer_id", "left")
+    # A few files of even size for each month, whatever the number of tasks.
+    writer = invoices.hint("rebalance", F.col("batch")).write.mode("overwrite").partitionBy("batch")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{store_dir}/invoices")
+    by_invoice = lines.sparkSession.read.parquet(f"{store_dir}/invoices").groupBy("customer_id", "invoice").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("spend").alias("spend")
     )
-    old = current_customers(spark, store_dir)
-    merged = old.join(delta, "customer_id", "full_outer").select(
-        "customer_id",
-        F.least("first_invoice_ts", "d_first").alias("first_invoice_ts"),
-        F.greatest("last_invoice_ts", "d_last").alias("last_invoice_ts"),
-        (F.coalesce("frequency", F.lit(0)) + F.coalesce("new_invoices", F.lit(0))).cast("long").alias("frequency"),
-        (F.coalesce("spend", F.lit(0)) + F.coalesce("d_spend", F.lit(0))).cast("decimal(38,3)").alias("spend"),
+    customers = by_invoice.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_invoice_ts"),
+        F.max("last_ts").alias("last_invoice_ts"),
+        F.count("invoice").alias("frequency"),
+        F.sum("spend").cast("double").alias("monetary"),
     )
-    merged.write.mode("overwrite").parquet(f"{store_dir}/customers/version={version}")
-    _write_commit(spark, store_dir, {"batch": batch_id, "version": version})
-    return True
+    sinks.write_parquet(customers, f"{store_dir}/customers")
 
 
 def stored_rfm(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored table with spend as a double ``monetary``."""
-    return current_customers(spark, store_dir).select(
-        "customer_id",
-        "first_invoice_ts",
-        "last_invoice_ts",
-        "frequency",
-        F.col("spend").cast("double").alias("monetary"),
-    )
+    """The stored table: first and last purchase, invoices and spend per buyer."""
+    return spark.read.parquet(f"{store_dir}/customers")
 
 
 def landing_months(lines: DataFrame) -> list[str]:
@@ -130,13 +61,6 @@ def landed_in(month: str) -> Column:
     return (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.make_ym_interval(F.lit(0), F.lit(1)))
 
 
-def merge_monthly(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Merge ``lines`` month by month of landing; return the stored RFM."""
-    for m in landing_months(lines):
-        merge_batch(spark, store_dir, m, lines.where(landed_in(m)))
-    return stored_rfm(spark, store_dir)
-
-
 # DuckDB statement of the table after all batches (a full recompute).
 RFM_UPSERT_SQL = """
 WITH clean AS ({clean})

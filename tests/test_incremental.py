@@ -68,10 +68,12 @@ def test_monthly_merge_matches_recompute_and_reruns_are_noops(spark, tmp_dir):
     lines = _lines(spark)
     store = os.path.join(tmp_dir, "store")
     month = F.date_format("loaded_at", "yyyy-MM")
-    months = upsert.landing_months(lines)
-    for m in months:
-        assert upsert.merge_batch(spark, store, m, lines.where(month == F.lit(m)))
-    assert not upsert.merge_batch(spark, store, months[0], lines.where(month == F.lit(months[0])))
+    first, second, *rest = upsert.landing_months(lines)
+    landed = lambda *months: lines.where(month.isin(*months))
+    upsert.merge_landed(landed(first), store)
+    upsert.merge_landed(landed(second).where("quantity > 3"), store)  # corrected by the next one
+    for months in ([second], rest, [first], rest[-1:]):
+        upsert.merge_landed(landed(*months), store)
     got = upsert.stored_rfm(spark, store)
     clean = cleaning.clean_transactions(lines)
     expect = clean.groupBy("customer_id").agg(

@@ -4,7 +4,6 @@ import pytest
 
 from basketlens.operators.cleaning import keep_sales
 from basketlens.operators import segmentation
-from basketlens.streaming.upsert import _commits
 
 
 def test_unsettled_clusters_are_an_error(spark, monkeypatch):
@@ -14,10 +13,6 @@ def test_unsettled_clusters_are_an_error(spark, monkeypatch):
         segmentation.kmeans_fit(points, k=3, cols=["z"], max_steps=1)
 
 
-def test_missing_commit_log_is_empty(spark, tmp_dir):
-    assert _commits(spark, tmp_dir) == []
-
-
 def test_sales_filter_reaches_the_scan(spark, tmp_dir):
     path = f"{tmp_dir}/lines"
     spark.createDataFrame([(1, 2.0), (None, 1.0), (-1, 3.0)], "quantity long, price double").write.parquet(path)
