@@ -29,7 +29,8 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Partly filled windows that a task holds before it pours them together.
 OPEN_WINDOWS = 2048
-CACHED_WORDS = 1_200_000
+#: Distinct words whose ids a worker remembers, about 100 MB.
+CACHED_WORDS = 500_000
 
 _AS_WRITTEN, _ANY_CASE = byte_codes(WHITE_SPACE), byte_codes(WHITE_SPACE, fold_case=True)
 _PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
@@ -138,13 +139,13 @@ class Packer:
         if not rest:
             return
         piece = (doc, total - rest, ids[4 * (total - rest) :], total)
-        # Moving a window from fill h to h + rest changes the sum of squares by
-        # 2 (levels[h + rest] - levels[h]) + 2; a full window leaves the levels.
-        after = self.levels[rest:].copy()
-        after[-1] = -1
-        change = after - self.levels[: self.window + 1 - rest]
-        change[self.levels[: self.window + 1 - rest] == 0] = np.iinfo(np.int64).max
-        change[0] = self.levels[rest]
+        # What moving a window from fill h to h + rest adds to the sum of squares.
+        # A full window leaves the levels, and a new one only enters them.
+        before = self.levels[: self.window + 1 - rest]
+        change = 2 * (self.levels[rest:] - before) + 2
+        change[-1] = 1 - 2 * before[-1]
+        change[before == 0] = np.iinfo(np.int64).max
+        change[0] = 2 * self.levels[rest] + 1
         fill = int(change[::-1].argmin())
         fill = len(change) - 1 - fill  # of equal choices, the fullest window
         pieces = []

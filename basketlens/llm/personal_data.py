@@ -1,19 +1,23 @@
 """Personal data: exact patterns, extended by bootstrapped contexts.
 
 Addresses, IP numbers, card numbers and phone numbers are found by patterns
-and checks.  They are the seeds of a second search: the word before a seed is
-a lexical pattern, and all numbers and addresses in the texts are instances.
-In the graph of patterns and instances, a pattern is as reliable as the
-share of its instances that are known to be of its kind, and an instance is as
-credible as its best pattern.  After a few rounds, instances of reliable
-patterns that no exact pattern covers are reported too.
-
-Everything is built from DataFrame functions.  Positions count code points;
-ends are exclusive.
+and checks.  They are the seeds of a second search: the word before a seed, and
+the two words before it, are lexical patterns, and all numbers and addresses in
+the texts are instances.  In the graph of patterns and instances, a pattern is
+as reliable as its instances are credible on average, and an instance is as
+credible as its best pattern; seeds are certain.  What reliable patterns find
+makes further patterns reliable in the next round.  After the last one,
+instances of reliable patterns that no exact pattern covers are reported too.
+
+Everything is built from DataFrame functions, and takes time in proportion to
+the length of a text, or hardly more.  Positions count code points; ends are
+exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,32 +49,48 @@ INSTANCE = _WORD_START + (
 )
 LEAST_DIGITS = 4
 #: Rounds of scoring, the reliability from which a pattern counts, and the
-#: distinct known instances that it must have.
+#: distinct credible instances that it must have.
 ROUNDS, RELIABLE, LEAST_SEEDS = 3, 0.8, 5
-_SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
+#: Code points of the blocks that a long text is cut from.
+BLOCK = 1024
+_SPAN = "array<struct<start:int,end:int,kind:string,value:string,before:string>>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combines each value of an array with all before it, over distances that double."""
+    distances = F.filter(F.array(*[F.lit(1 << k) for k in range(30)]), lambda d: d < F.size(values))
+    step = lambda done, d: F.transform(done, lambda x, i: F.when(i >= d, combine(x, F.get(done, i - d))).otherwise(x))
+    return F.aggregate(distances, values, step)
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """All leftmost non-overlapping matches: what lies between them and they
-    themselves, laid end to end, give the positions."""
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    ends = F.aggregate(
-        hits,
-        F.array().cast("array<int>"),
-        lambda done, hit: F.concat(
-            done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + F.get(gaps, F.size(done)) + F.length(hit))
-        ),
-    )
-    return F.transform(
-        F.arrays_zip(hits.alias("value"), ends.alias("end")),
-        lambda x: F.struct(
-            (x["end"] - F.length(x["value"])).alias("start"),
-            x["end"].alias("end"),
-            F.lit(kind).alias("kind"),
-            x["value"].alias("value"),
-        ),
-    )
+    themselves, laid end to end, give the positions.  ``before`` is the text
+    since the start of the match before."""
+    hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+
+    def located(found: Column) -> Column:
+        lengths = F.transform(found["hits"], lambda x, i: F.length(F.get(found["gaps"], i)) + F.length(x))
+        return _let(
+            _let(lengths, lambda each: _running(each, lambda a, b: a + b)),
+            lambda ends: F.transform(
+                found["hits"],
+                lambda x, i: F.struct(
+                    (F.get(ends, i) - F.length(x)).alias("start"),
+                    F.get(ends, i).alias("end"),
+                    F.lit(kind).alias("kind"),
+                    x.alias("value"),
+                    F.concat(F.coalesce(F.get(found["hits"], i - 1), F.lit("")), F.get(found["gaps"], i)).alias("before"),
+                ),
+            ),
+        )
+
+    return _let(F.struct(hits.alias("hits"), gaps.alias("gaps")), located)
 
 
 def _digits(value: Column) -> Column:
@@ -110,10 +130,29 @@ def exact_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _word_before(text: Column, start: Column) -> Column:
-    """The lower-cased word before a position, at most 40 characters back."""
-    before = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
-    return F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
+def _contexts(before: Column) -> Column:
+    """The last word of a text and its last two, in lower case, if it has them."""
+    word, gap = _IN_WORD + "++", r"[\x20\x09-\x0D]"
+    last = lambda words: F.lower(F.regexp_extract(before, f"{_WORD_START}({words}){gap}*+$", 1))
+    return F.array_remove(F.array(last(word), last(f"{word}{gap}++{word}")), "")
+
+
+def _uncovered(base: Column, loose: Column) -> Column:
+    """The spans of ``loose`` that no span of ``base`` overlaps."""
+    start, end = lambda x: x["start"], lambda x: x["end"]
+    mark = lambda spans, place: F.transform(spans, lambda x, i: F.struct(start(x), place(i).alias("place"), end(x)))
+    every = F.array_sort(F.concat(mark(base, lambda i: F.lit(-1)), mark(loose, lambda i: i)))
+    known = lambda x, value, other: F.when(x["place"] < 0, value(x)).otherwise(F.lit(other))
+
+    def free(spans: Column) -> Column:
+        ended = _let(F.transform(spans, lambda x: known(x, end, 0)), lambda v: _running(v, F.greatest))
+        begins = _let(F.reverse(F.transform(spans, lambda x: known(x, start, 2**31 - 1))), lambda v: F.reverse(_running(v, F.least)))
+        near = F.struct(ended.alias("ended"), begins.alias("begins"))
+        is_free = lambda near: lambda x, i: (x["place"] >= 0) & (F.get(near["ended"], i) <= start(x)) & (F.get(near["begins"], i) >= end(x))
+        return _let(near, lambda near: F.filter(spans, is_free(near)))
+
+    left = F.transform(_let(every, free), lambda x: F.get(loose, x["place"]))
+    return F.when((F.size(base) == 0) | (F.size(loose) == 0), loose).otherwise(left)
 
 
 def _fits(value: Column, kind: Column) -> Column:
@@ -127,27 +166,20 @@ def reliable_patterns(instances: DataFrame) -> DataFrame:
     Returns the patterns (``context``, ``kind``) that are reliable after the
     last round.  Both sides of the graph are aggregated before they meet, so a
     frequent word is one row for each distinct instance."""
-    edges = instances.where("context != ''").groupBy("context", "value").agg(F.max("kind").alias("known"))
-    trust = edges.where("known is not null").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("trust")).distinct()
-    seeds = edges.where("known is not null").groupBy("context", F.col("known").alias("kind")).count()
-    seeds = seeds.where(F.col("count") >= LEAST_SEEDS)
-    # Only contexts with enough seeds can become patterns.
-    edges = edges.join(seeds.select("context").distinct(), "context")
-    sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("size"))
-    patterns = None
-    for _ in range(ROUNDS):
-        if patterns is not None:
+    edges = instances.groupBy("context", "value").agg(F.max("kind").alias("known"))
+    sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= LEAST_SEEDS)
+    edges = edges.join(sizes, "context").checkpoint()
+    trust = exact = edges.where("known is not null").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("trust")).distinct()
+    for i in range(ROUNDS):
+        if i:
             fitting = edges.where("known is null").join(patterns, "context").where(_fits(F.col("value"), F.col("kind")))
-            found = fitting.groupBy("value", "kind").agg(F.max("score").alias("trust"))
-            trust = edges.where("known is not null").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("trust")).distinct().unionByName(found)
+            trust = exact.unionByName(fitting.groupBy("value", "kind").agg(F.max("score").alias("trust")))
         patterns = (
             edges.join(trust, "value")
             .groupBy("context", "kind")
-            .agg(F.sum("trust").alias("sum"))
-            .join(sizes, "context")
-            .join(seeds.select("context", "kind"), ["context", "kind"])
-            .select("context", "kind", (F.col("sum") / F.col("size")).alias("score"))
-            .where(F.col("score") >= RELIABLE)
+            .agg((F.sum("trust") / F.max("size")).alias("score"), F.count(F.lit(1)).alias("credible"))
+            .where((F.col("score") >= RELIABLE) & (F.col("credible") >= LEAST_SEEDS))
+            .select("context", "kind", "score")
         )
     return patterns.select("context", "kind")
 
@@ -169,24 +201,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     exact = exact_spans(F.col("text"))
     loose = F.when(text.rlike(f"@|(?:[0-9][^0-9]*+){{{LEAST_DIGITS}}}"), _spans(text, INSTANCE, "?")).otherwise(F.array().cast(_SPAN))
     enough = lambda x: F.contains(x["value"], F.lit("@")) | (F.length(_digits(x["value"])) >= LEAST_DIGITS)
-    covered = lambda x: F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-    with_context = lambda spans: F.transform(
-        spans, lambda x: F.struct(x["start"], x["end"], x["kind"], x["value"], _word_before(text, x["start"]).alias("context"))
+    with_contexts = lambda spans: F.transform(
+        spans, lambda x: F.struct(x["start"], x["end"], x["kind"], x["value"], _contexts(x["before"]).alias("contexts"))
     )
     found = (
-        docs.select("doc_id", "text", F.concat(*exact.values()).alias("base"), loose.alias("loose"))
-        .withColumn("base", ordered(F.col("base")))
-        .withColumn("loose", F.filter("loose", lambda x: enough(x) & ~covered(x)))
+        docs.select("doc_id", "text", F.concat(*exact.values()).alias("base"), F.filter(loose, enough).alias("loose"))
         .select(
             "doc_id",
             F.xxhash64("text").alias("text_hash"),
-            with_context(F.col("base")).alias("base"),
-            with_context(F.col("loose")).alias("loose"),
+            with_contexts(F.col("base")).alias("base"),
+            with_contexts(_uncovered(F.col("base"), F.col("loose"))).alias("loose"),
         )
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
     each = found.select("row", F.explode(F.concat("base", "loose")).alias("x")).select("row", "x.*")
+    each = each.withColumn("context", F.explode("contexts")).drop("contexts")
     patterns = reliable_patterns(each.select("context", "value", F.when(F.col("kind") != "?", F.col("kind")).alias("kind")))
     more = (
         each.where("kind = '?'")
@@ -194,14 +224,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .join(patterns, "context")
         .where(_fits(F.col("value"), F.col("kind")))
         .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more"))
+        .agg(F.collect_set(F.struct("start", "end", "kind", "value")).alias("more"))
     )
     plain = F.transform("base", lambda x: F.struct(x["start"], x["end"], x["kind"], x["value"]))
+    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
     return found.join(more, "row", "left").select(
         "doc_id",
         "text_hash",
-        plain.alias("base"),
-        ordered(F.concat(plain, F.coalesce("more", F.array().cast(_SPAN)))).alias("spans"),
+        ordered(plain).alias("base"),
+        ordered(F.concat(plain, F.coalesce("more", none))).alias("spans"),
     )
 
 
@@ -222,18 +253,27 @@ def redact(docs: DataFrame) -> DataFrame:
     )
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("text").alias("text_hash"))
     text = F.col("document")["text"]
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def replaced(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        more = F.concat(done["text"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], more).otherwise(done["text"]).alias("text"),
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        """The text between two positions, out of the blocks that hold it."""
+        first = F.floor(start / BLOCK).cast("int")
+        held = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * BLOCK + 1, end - start)
+
+    def replaced(known: Column) -> Column:
+        # Each span's text ends where all before it have ended.
+        done = lambda i: F.coalesce(F.get(known["ends"], i - 1), F.lit(0))
+        parts = F.transform(
+            "spans",
+            lambda x, i: F.when(
+                x["start"] >= done(i), F.concat(part(known["blocks"], done(i), x["start"]), F.lit("["), F.upper(x["kind"]), F.lit("]"))
+            ).otherwise(F.lit("")),
         )
+        return F.concat(F.array_join(parts, ""), part(known["blocks"], done(F.size("spans")), F.length(text)))
 
-    ended = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    new_text = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, replaced, ended))
+    ends = _let(F.transform("spans", lambda x: x["end"]), lambda v: _running(v, F.greatest))
+    new_text = F.when(F.col("spans").isNull(), text).otherwise(_let(F.struct(blocks.alias("blocks"), ends.alias("ends")), replaced))
     same = F.col("document.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("rows.text_hash") == F.col("found.text_hash"))
     return (
         rows.alias("rows")

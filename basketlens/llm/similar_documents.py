@@ -30,8 +30,8 @@ from basketlens.llm.tables import checkpoint_folder
 WIDTH, PERCENT = 5, 80
 #: Minimum hashes in a band, and the probability with which a link may be missed.
 ROWS, MISSED = 5, 1e-8
-#: Documents in a group, and in a task that compares several small families.
-GROUP = 1024
+#: Documents, and n-grams in all of them, in a group, and in a task that compares several small families.
+GROUP, GROUP_GRAMS = 1024, 1_000_000
 #: Columns of the matrices that are multiplied at a time.
 COLUMNS = 4096
 _CODES = byte_codes(WHITE_SPACE, fold_case=True)
@@ -168,7 +168,7 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         .checkpoint()
     )
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("least_id"), F.first("keys").alias("keys")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("least_id"), F.first("keys").alias("keys"), F.max("n_shingles").alias("grams")
     )
     keys = nodes.select("node", F.explode("keys").alias("key"))
     least = keys.groupBy("key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -176,8 +176,10 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     families = connected_components(candidates)
 
     # Where each document is compared: a family's groups meet in pairs.
-    sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
-    tasks = max(1, families.count() // GROUP)
+    families = families.join(nodes.select("node", "grams"), "node")
+    share = F.greatest(F.count(F.lit(1)) / GROUP, F.sum("grams") / GROUP_GRAMS)
+    sizes = families.groupBy("root").agg(F.ceil(share).cast("int").alias("groups"))
+    tasks = max(1, int(families.agg(share).first()[0] or 0))
     group = F.pmod(F.xxhash64("node"), F.col("groups").cast("long")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     places = (

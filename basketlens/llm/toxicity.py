@@ -76,26 +76,26 @@ def segments(places: list[int], scores: list[float], drift: float = DRIFT) -> li
     """All maximal-scoring segments of a text in which the words at ``places``
     have positive ``scores`` and every other word scores ``drift``.
 
-    Candidates are kept as (start, end, total before, total after).  A new one
-    reaches back to the last candidate that began on a lower total, if it also
-    ends higher, and swallows everything between them."""
+    Candidates are kept as (start, end, total before, total after, link).  The
+    link leads to the last candidate that began on a lower total.  A new one
+    reaches back to that, if it also ends higher, and swallows everything
+    between them; what links pass over is never looked at again."""
     total, done, kept = 0.0, 0, []
     for place, score in zip(places, scores):
-        before = total + drift * (place - done)
-        total, done = before + score, place + 1
-        start, low = place, before
-        j = len(kept) - 1
+        low = total + drift * (place - done)
+        total, done = low + score, place + 1
+        start, j = place, len(kept) - 1
         while j >= 0:
             if kept[j][2] >= low:
-                j -= 1
+                j = kept[j][4]
             elif kept[j][3] >= total:
                 break
             else:
-                start, low = kept[j][0], kept[j][2]
+                start, _, low, _, link = kept[j]
                 del kept[j:]
-                j -= 1
-        kept.append((start, place + 1, low, total))
-    return [(a, b, high - low) for a, b, low, high in kept]
+                j = link
+        kept.append((start, place + 1, low, total, j))
+    return [(a, b, high - low) for a, b, low, high, _ in kept]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +216,9 @@ def toxicity(texts: DataFrame, text: Column, model: ToxicityModel) -> Column:
         for n, found, starts, data in shared.value.passages(column):
             total, found = shared.value.evidence(n, found)
             evidence.append(total)
-            place = lambda w: len(data[: starts[w]].decode()) if w < len(starts) else len(data.decode())
+            # Code points before each byte: all bytes but those that continue one.
+            before = np.append(0, np.cumsum(np.frombuffer(data, np.int8) >= -64)) if found else None
+            place = lambda w: int(before[starts[w]] if w < len(starts) else before[-1])
             passages.append([{"start": place(a), "end": place(b), "score": s} for a, b, s in found])
         score = shared.value.probability(np.array(evidence))
         return pa.StructArray.from_arrays(

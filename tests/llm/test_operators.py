@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -57,8 +58,9 @@ def test_repeated_passages(docs, rows, monkeypatch):
         assert got[doc_id] == (len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g))
 
 
-def test_similar_documents(docs, rows, monkeypatch):
-    monkeypatch.setattr(similar_documents, "GROUP", 4)  # families of several groups
+@pytest.mark.parametrize("bound, most", [("GROUP", 4), ("GROUP_GRAMS", 300)])
+def test_similar_documents(docs, rows, monkeypatch, bound, most):
+    monkeypatch.setattr(similar_documents, bound, most)  # families of several groups
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.link_documents(docs, 4, 85).collect()}
     sets, roots = {}, {}
     for doc_id, text in rows:
@@ -159,6 +161,37 @@ def test_personal_data(spark):
     assert personal_data.redact(data).where("doc_id = 2").first().text == "[CARD] and 4111111111111112"
 
 
+def plain_spans(text):
+    """Personal data by the patterns alone, one kind after the other."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [
+        (m.start(), place, m.end(), kind)
+        for place, (kind, (pattern, passes)) in enumerate(kinds.items())
+        for m in re.finditer(pattern, text)
+        if passes(m[0])
+    ]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_exact_patterns(spark, data_root):
+    draw = random.Random(8)
+    parts = ["4111 1111 1111 1111", "+1 (222) 333-4444", "a.b@c.d-e", "1.2.3.4", "256.1.1.1", "5500-0000 0000 0004", " ", "é", ".", "+", "@", "-", "7", "x"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(2000)]  # made-up data
+    rows = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = rows.unionByName(spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text"))
+    found = personal_data.find_personal_data(rows).select("doc_id", personal_data.spans_text(F.col("base")).alias("base"))
+    texts = {r.doc_id: r.text or "" for r in rows.collect()}
+    wrong = [(texts[r.doc_id], r.base) for r in found.collect() if r.base != plain_spans(texts[r.doc_id])]
+    assert not wrong
+
+
 def test_contexts_find_unseen_numbers(spark):
     # Invented phone numbers; the last one has no country code.
     texts = [f"call +1 222 333 {4000 + i}" for i in range(20)] + ["call 5550123 now"]
@@ -188,6 +221,37 @@ def test_contexts_find_whole_numbers_and_addresses(spark):
     assert [got[20 + i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_finds_lead_to_new_contexts(spark):
+    # Invented numbers: "hotline" stands before no exact match, but before numbers that "call" finds.
+    texts = [f"please call +1 222 333 {4000 + i}" for i in range(60)]
+    texts += [f"{word} 555{1000 + i}" for i in range(10) for word in ("please call", "our hotline")]
+    cases = {"our hotline 5559999": [("phone", 12, 19)], "room 5559999": []}
+    data = spark.createDataFrame(list(enumerate([*texts, *cases])), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(data).collect()}
+    assert [got[80 + i] for i in range(2)] == list(cases.values())
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """A text of a megabyte of numbers, addresses and words, all made up."""
+    part = lambda i: f"word{i} +1 222 333 {4000 + i % 5000} a{i}@example.com é 1.2.3.{i % 300} {i} ({i * 7})"
+    seconds = []
+    for n in (2_000, 16_000):
+        data = spark.createDataFrame([(1, " ".join(map(part, range(n))))], "doc_id long, text string")
+        began = time.time()
+        text = personal_data.redact(data).first().text
+        seconds.append(time.time() - began)
+        assert text.count("[PHONE]") == text.count("[EMAIL]") == n
+        assert text.startswith("word0 [PHONE] [EMAIL] é [IP] 0 (0) word1 ")
+    assert seconds[1] < 20 * max(seconds[0], 2)
+
+
+def test_long_toxic_text():
+    places = range(0, 100_000_000, 100)
+    began = time.process_time()
+    assert len(toxicity.segments(places, [1.0] * len(places))) == len(places)
+    assert time.process_time() - began < 60
+
+
 def test_long_runs_of_numbers(spark):
     data = spark.createDataFrame([(1, "call " + "12 345 " * 50_000)], "doc_id long, text string")
     assert personal_data.find_personal_data(data).first().spans == []
