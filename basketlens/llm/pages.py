@@ -5,16 +5,19 @@ are implied.  What is never shown (head, scripts, templates, hidden elements)
 is skipped.  The rest is rendered: blocks on lines of their own, paragraphs
 and headings with a blank line between them, list items with bullets or
 numbers and indentation, table cells in aligned columns, preformatted text as
-it stands.  Labels of drawings and parts of formulas stand in the line, as does
-what form fields are filled with.
+it stands.  Labels of drawings, buttons and parts of formulas stand in the line,
+as does what form fields are filled with.  Of closed details only the summary is
+shown.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -61,25 +64,32 @@ IN_HEAD = frozenset("html head base link meta title style script template noscri
 #: Parts of drawings and formulas that hold HTML.
 HOLDS_HTML = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
 FIELDS = frozenset(["select", "optgroup", "option"])
+#: Elements whose attributes matter when they are rendered.
+_KEEPS_ATTRIBUTES = FIELDS | {"td", "th", "li"}
+#: Inputs that show no text of their own.
+_WORDLESS = frozenset("hidden password checkbox radio file image range color".split())
 #: HTML elements that end a drawing or formula left open.
 ENDS_FOREIGN = frozenset(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
     "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
 )
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+_REMOVED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(hidden|collapse|visible)\b", re.I)
 #: Elements nested deeper than this join their parent, as in browsers.
 DEEPEST = 256
 
 
 class Element:
-    __slots__ = ("tag", "children", "start", "hidden", "foreign", "attributes")
+    __slots__ = ("tag", "children", "start", "hidden", "foreign", "attributes", "unseen", "closed")
 
     def __init__(self, tag: str, start: int = 1, hidden: bool = False, foreign: bool = False) -> None:
         self.tag, self.start = tag, start
         self.hidden = hidden  # itself or by an element around it
         self.foreign = foreign  # part of a drawing or formula
-        self.attributes: dict[str, str | None] = {}  # of form fields
+        self.unseen = False  # keeps its place, and parts of it can be visible again
+        self.closed = False  # details that show their summary only
+        self.attributes: dict[str, str | None] = {}
         self.children: list[Element | str] = []
 
     @property
@@ -115,13 +125,19 @@ class TreeBuilder(HTMLParser):
             if tag in IMPLIED_ENDS:
                 self._end(*IMPLIED_ENDS[tag])
         found, parent = dict(attrs), self.open[-1]
-        hidden = tag in HIDDEN or "hidden" in found or bool(_CONCEALED.search(found.get("style") or ""))
+        style = found.get("style") or ""
+        hidden = tag in HIDDEN or "hidden" in found or bool(_REMOVED.search(style)) or (tag == "dialog" and "open" not in found)
+        if parent.closed:
+            hidden = hidden or tag != "summary" or any(isinstance(c, Element) for c in parent.children)
         hidden = hidden or (foreign and tag in HIDDEN_FOREIGN)
-        number = found.get("start") or ""
-        start = int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1
-        element = Element(tag, start, hidden or parent.hidden, foreign)
-        if tag in FIELDS:
+        element = Element(tag, _number(found.get("start"), 1), hidden or parent.hidden, foreign)
+        visibility = _VISIBILITY.findall(style)
+        element.unseen = visibility[-1].lower() != "visible" if visibility else parent.unseen
+        element.closed = tag == "details" and "open" not in found
+        if tag in _KEEPS_ATTRIBUTES:
             element.attributes = found
+        if tag == "input" and not element.unseen and (found.get("type") or "").lower() not in _WORDLESS:
+            element.children.append(found.get("value") or "")
         if foreign and tag == "text":
             parent.children += [" ", element, " "] if not hidden else []
         elif not hidden or (tag == "option" and parent.tag in FIELDS):  # a closed list shows its selected option even if that is hidden
@@ -177,6 +193,8 @@ class TreeBuilder(HTMLParser):
         if data.strip():
             self._leave_head()
         parent = self.open[-1]
+        if parent.unseen or parent.closed:
+            return
         if parent.tag in ("textarea", "title"):
             data = unescape(data)  # the parser leaves these two as they are
         if parent.holds_foreign and not any(e.tag in ("text", "math") for e in self.open):
@@ -185,12 +203,29 @@ class TreeBuilder(HTMLParser):
             return
         parent.children.append(data)
 
+    # A page is parsed in one go, so a comment or tag without an end holds the rest of it.
+    def _or_rest(self, end: int) -> int:
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._or_rest(super().parse_comment(i, report))
+
+    def parse_starttag(self, i: int) -> int:
+        return self._or_rest(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._or_rest(super().parse_endtag(i))
+
     def close(self) -> None:
         super().close()
         if self.cdata_elem and self.rawdata:  # a field that is left open holds the rest of the page
             self.handle_data(self.rawdata)
 
 
+def _number(text: str | None, otherwise: int) -> int:
+    return int(text) if text and re.fullmatch(r"\s*-?[0-9]{1,9}\s*", text) else otherwise
+
+
 class _Lines:
     """Collects lines, with at most one blank line between blocks."""
 
@@ -244,7 +279,7 @@ def _render(element: Element, out: _Lines) -> None:
             out.add(_raw(child).removeprefix("\n").rstrip("\n").split("\n"))
             out.gap = True
         elif tag in ("select", "textarea"):
-            lines = _field(child)
+            lines = [] if child.unseen else _field(child)
             if len(lines) == 1:
                 out.text(lines[0])
             elif lines:
@@ -254,6 +289,7 @@ def _render(element: Element, out: _Lines) -> None:
             (out.space if tag == "blockquote" else out.end_line)()
             mark = "  "
             if tag == "li":
+                number = _number(child.attributes.get("value"), number)
                 mark = f"{number}. " if element.tag == "ol" else "- "
                 number += 1
             inner = _block(child)
@@ -318,10 +354,23 @@ def _raw(element: Element) -> str:
 
 
 def _table(table: Element) -> list[str]:
-    """Rows of cells in aligned columns; a caption and stray text come first."""
-    rows: list[list[list[str]]] = []
+    """Rows of cells in aligned columns; a caption and stray text come first.
+    Cells that span columns or rows keep others out of them."""
+    rows: list[list[tuple[int, int, list[str]]]] = []  # first column, end column and lines of each cell
+    taken: dict[int, int] = {}  # the row up to which a column belongs to a cell further up
     before = Element("caption")
 
+    def add(cell: Element) -> None:
+        column = rows[-1][-1][1] if rows[-1] else 0
+        while taken.get(column, 0) >= len(rows):
+            column += 1
+        across = min(max(_number(cell.attributes.get("colspan"), 1), 1), 1000)
+        down = _number(cell.attributes.get("rowspan"), 1)
+        if down != 1:
+            end = len(rows) + (down if 0 < down < 65534 else 65534) - 1
+            taken.update(dict.fromkeys(range(column, column + across), end))
+        rows[-1].append((column, column + across, _block(cell)))
+
     def gather(element: Element) -> None:
         for child in element.children:
             if isinstance(child, str) or child.tag not in ("tr", "thead", "tbody", "tfoot", "td", "th"):
@@ -331,24 +380,33 @@ def _table(table: Element) -> list[str]:
             elif child.tag in ("td", "th"):
                 if element.tag != "tr" and not rows:
                     rows.append([])
-                rows[-1].append(_block(child))
+                add(child)
             else:
                 if child.tag == "tr":
                     rows.append([])
+                else:
+                    taken.clear()  # cells end with their part of the table
                 gather(child)
 
     gather(table)
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths.get(i, 0), *map(text_width, cell)])
-    lines = _block(before)
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            padded = [c + " " * (widths[i] - text_width(c)) for i, c in enumerate(cells[:-1])]
-            lines.append("  ".join([*padded, cells[-1]]).rstrip())
-    return lines
+    # Only columns in which a cell begins take room.
+    used = sorted({column for row in rows for column, _, _ in row})
+    widths = [0] * len(used)
+    cells = [[(bisect_left(used, a), bisect_left(used, b), lines) for a, b, lines in row] for row in rows]
+    for first, end, lines in sorted((c for row in cells for c in row), key=lambda c: c[1] - c[0]):
+        room = sum(widths[first:end]) + 2 * (end - first - 1)
+        widths[end - 1] += max(0, max(map(text_width, lines), default=0) - room)
+    places = [0, *accumulate(w + 2 for w in widths)]
+    out = _block(before)
+    for row in cells:
+        for k in range(max((len(lines) for *_, lines in row), default=0)):
+            line, at = [], 0
+            for first, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    line.append(" " * (places[first] - at) + lines[k])
+                    at = places[first] + text_width(lines[k])
+            out.append("".join(line).rstrip())
+    return out
 
 
 def page_text(html: str | None) -> str:
