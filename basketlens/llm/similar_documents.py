@@ -170,13 +170,15 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     nodes = described.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("least_id"), F.first("keys").alias("keys"), F.max("n_shingles").alias("grams")
     )
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    least = keys.groupBy("key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = keys.join(least, "key").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    families = connected_components(candidates)
+    # Each node has many keys, so they are told apart by a short hash here.
+    tag = F.xxhash64("node").alias("tag")
+    keys = nodes.select(tag, F.explode("keys").alias("key"))
+    least = keys.groupBy("key").agg(F.min("tag").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    candidates = keys.join(least, "key").where("tag != least").select(F.col("tag").alias("a"), F.col("least").alias("b"))
+    families = connected_components(candidates).withColumnRenamed("node", "tag")
 
     # Where each document is compared: a family's groups meet in pairs.
-    families = families.join(nodes.select("node", "grams"), "node")
+    families = families.join(nodes.select(tag, "node", "grams"), "tag").drop("tag").checkpoint()
     share = F.greatest(F.count(F.lit(1)) / GROUP, F.sum("grams") / GROUP_GRAMS)
     sizes = families.groupBy("root").agg(F.ceil(share).cast("int").alias("groups"))
     tasks = max(1, int(families.agg(share).first()[0] or 0))
@@ -224,15 +226,11 @@ def keep_one_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     """The documents without those that links connect to one of a smaller id.
 
     Rows equal in id and text count as one.  All columns stay as they are."""
-    found = link_documents(docs, width, percent).where("stays").select("doc_id", "text_hash").distinct()
-    # Columns of the documents may have any name, so they travel as one.
+    key = lambda doc_id: F.xxhash64(F.col(doc_id).cast("long"), "text_hash").alias("key")
+    found = link_documents(docs, width, percent).where("stays").select(key("doc_id"))
+    # Columns of the documents may have any name, so they travel as one.  They are
+    # shuffled once: what the join has put together by key serves the window too.
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("text").alias("text_hash"))
-    once = Window.partitionBy("document.doc_id", "text_hash").orderBy(F.lit(0))
-    same = F.col("document.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.col("rows.text_hash") == F.col("found.text_hash"))
-    return (
-        rows.withColumn("copy", F.row_number().over(once))
-        .where("copy = 1")
-        .alias("rows")
-        .join(found.alias("found"), same, "left_semi")
-        .select("document.*")
-    )
+    kept = rows.select("*", key("document.doc_id")).join(found, "key", "left_semi")
+    once = Window.partitionBy("key", "document.doc_id", "text_hash").orderBy(F.lit(0))
+    return kept.withColumn("copy", F.row_number().over(once)).where("copy = 1").select("document.*")
