@@ -179,8 +179,11 @@ def fit_languages(
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    languages = sorted(set(counts["language"].to_pylist()))
-    column = np.searchsorted(np.array(languages), np.array(counts["language"].to_pylist())) if languages else []
+    # Millions of rows name a few languages: each name is made a Python object once.
+    names = counts["language"].combine_chunks().dictionary_encode()
+    found = names.dictionary.to_pylist()
+    languages = sorted(found)
+    column = np.array([languages.index(x) for x in found], np.int64)[names.indices.to_numpy()]
     return compile_trees(languages, column, counts["gram"].to_numpy().astype(np.uint64), counts["n"].to_numpy())
 
 
