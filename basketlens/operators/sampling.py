@@ -26,16 +26,10 @@ def _bucket_bits(buckets: int) -> int:
     return min(bits, 20)
 
 
-def holdout_split(
-    features: DataFrame,
-    test_fraction: float = DEFAULT_TEST_FRACTION,
-    seed: int = DEFAULT_SEED,
-    key: str = "customer_id",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """``features`` plus ``is_test``: exactly ceil(test_fraction x n) rows in test."""
+def _ranked(rows: DataFrame, seed: int, key: str, buckets: int) -> DataFrame:
+    """``rows`` plus ``_rank``, their place from 1 in the order of a seeded hash."""
     bits = _bucket_bits(buckets)
-    hashed = features.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(key))).withColumn(
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(key))).withColumn(
         "_b", F.shiftright("_h", 64 - bits)
     )
     per_bucket = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -44,16 +38,29 @@ def holdout_split(
         "_b",
         (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
-    n = hashed.select(F.count(F.lit(1))).scalar()
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
+    return hashed.join(F.broadcast(offsets), "_b").withColumn("_rank", F.col("_off") + rank).drop("_h", "_b", "_off")
+
+
+def holdout_split(
+    features: DataFrame,
+    test_fraction: float = DEFAULT_TEST_FRACTION,
+    seed: int = DEFAULT_SEED,
+    key: str = "customer_id",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``features`` plus ``is_test``: exactly ceil(test_fraction x n) rows in test."""
+    n = features.select(F.count(F.lit(1))).scalar()
     # Exact decimal arithmetic: ceil(0.2 x 15) must be 3, not 4.
     n_test = F.ceil(n.cast("decimal(20,0)") * F.lit(Decimal(str(test_fraction))))
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
-    return (
-        hashed.join(F.broadcast(offsets), "_b")
-        .withColumn("_rank", F.col("_off") + rank)
-        .withColumn("is_test", F.col("_rank") <= n_test)
-        .drop("_h", "_b", "_off", "_rank")
-    )
+    return _ranked(features, seed, key, buckets).withColumn("is_test", F.col("_rank") <= n_test).drop("_rank")
+
+
+def with_folds(
+    rows: DataFrame, folds: int, seed: int = DEFAULT_SEED, key: str = "customer_id", buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """``rows`` plus ``fold``, from 0, dealt out at random: sizes differ by at most 1."""
+    return _ranked(rows, seed, key, buckets).withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")
 
 
 def label_sample(rows: DataFrame, rows_each: int, label: str = "is_churn", seed: int = DEFAULT_SEED, key: str = "customer_id") -> DataFrame:

@@ -8,6 +8,9 @@ training rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -275,3 +278,55 @@ def sliding_window_model(clean: DataFrame, model_output_path: str, params: dict
 def train_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores of the latest snapshot by a model of earlier ones."""
     return sliding_window_model(clean_lines(spark, data_dir), output_path(spark, data_dir, "churn_sliding_window"))
+
+
+#: Settings that tuning compares: rounds, learning rate and depth.
+TUNING_GRID = list(product((100, 150), (0.05, 0.3), (5, 6)))
+TUNING_FOLDS = 3
+#: Fits at a time; each is a long chain of short jobs, which leaves executors idle.
+FITS_AT_ONCE = 6
+
+
+def tune_boosted(
+    split: DataFrame, model_output_path: str, grid: list[tuple[int, float, int]] = TUNING_GRID, folds: int = TUNING_FOLDS
+) -> DataFrame:
+    """Compares settings of boosted trees by how well they catch churners.
+
+    Each setting is fitted on all folds of the training buyers but one, which it
+    is tested on.  The setting of highest mean recall is chosen, ties by highest
+    precision, then fewest rounds, lowest depth and lowest learning rate.  It is
+    fitted on all training buyers and saved to ``model_output_path``, with its
+    scores on the hold-out in the folder ``test_scores``.  Returns a row for each
+    setting."""
+    spark = split.sparkSession
+    train = sampling.with_folds(split.where(~F.col("is_test")), folds).checkpoint()
+
+    def params(setting: tuple[int, float, int]) -> dict:
+        return churn_models.TUNED_BOOSTED_PARAMS | dict(zip(("rounds", "step", "max_depth"), setting))
+
+    def fold_scores(task: tuple[tuple[int, float, int], int]) -> tuple[float, float]:
+        setting, fold = task
+        held_out = F.col("fold") == fold
+        model = fit_boosted(train.withColumn("is_test", held_out), params=params(setting))
+        scores = metrics.headline_scores(churn_models.score(model, train.where(held_out))).first()
+        return scores["recall"], scores["precision"]
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        scores = list(pool.map(fold_scores, product(grid, range(folds))))
+    rows = []
+    for i, setting in enumerate(grid):
+        recall, precision = (sum(s) / folds for s in zip(*scores[folds * i : folds * (i + 1)]))
+        rows.append((*setting, recall, precision))
+    best = min(rows, key=lambda r: (-r[3], -r[4], r[0], r[2], r[1]))
+    model = fit_boosted(split, params=params(best[:3]))
+    sinks.save_model(model, model_output_path)
+    sinks.write_parquet(metrics.headline_scores(holdout_predictions(model, split)), f"{model_output_path}/test_scores")
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows],
+        "rounds int, learning_rate double, depth int, recall double, precision double, chosen boolean",
+    )
+
+
+def tune_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated settings of the churn model; the best one is saved."""
+    return tune_boosted(notebook_split(clean_lines(spark, data_dir)), output_path(spark, data_dir, "churn_boosted_best"))

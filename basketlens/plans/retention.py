@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import churn_models, features, retention
+from basketlens.operators import churn_models, features, lifetime, purchases, retention
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.anchors import CHURN_HORIZON_DAYS, RFM_ANCHOR_DAYS, latest
 from basketlens.functions import shift_days
 from basketlens.plans.churn import fit_boosted, split_features, tuned_model, tuned_model_path
-from basketlens.plans.common import clean_lines
+from basketlens.plans.common import clean_lines, raw_lines
 from basketlens.plans.segments import invoices_as_lines, segment_table
 from basketlens.session import output_path, work_dir
 from basketlens.sources import sinks
@@ -135,3 +135,24 @@ def second_purchase_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly churn snapshots with 9 months of history and a 3-month label."""
     return retention.sliding_snapshots(clean_lines(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of buyers still silent on each day after a purchase."""
+    return purchases.repurchase_curve(clean_lines(spark, data_dir))
+
+
+def second_purchase_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to offer each one-time buyer."""
+    return purchases.second_purchase_offers(clean_lines(spark, data_dir))
+
+
+def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines net of the units that buyers returned."""
+    return purchases.net_sales(raw_lines(spark, data_dir))
+
+
+def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and spend expected of every buyer over the next 90 days."""
+    work_dir(spark)
+    return lifetime.lifetime_value(clean_lines(spark, data_dir))

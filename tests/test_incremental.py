@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import adjust, cleaning
 from basketlens.operators import rfm as rfm_ops
-from basketlens.streaming import clean_stream, rfm_stream, upsert
+from basketlens.streaming import clean_stream, messages, rfm_stream, upsert
 
 from helpers import raw_lines
 
@@ -114,3 +115,33 @@ def test_adjustment_matches_brute_force(spark):
         assert r["adjusted_total"] == pytest.approx(min(q * p / idx[m], cap))
     assert sum(r["is_outlier"] for r in got) == sum(1 for v in reals if v > cap)
     assert Decimal is not None
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_messages_are_sent_once_whatever_the_batches(spark, tmp_dir, files):
+    """Compared with a plain reading of the rules, over stops and restarts."""
+    lines = _lines(spark)
+    clock = raw_lines(spark, [("1", 1, "2011-03-01 00:00:00", "1.0", None)])  # no buyer, but it tells the time
+    landing, sink, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "sink", "ckpt"))
+    months = upsert.landing_months(lines)
+    for part in (months[:2], months[2:5], months[5:]):
+        _land(lines, landing, part)
+        messages.start_retention_messages(spark, landing, sink, ckpt, max_files_per_trigger=files).awaitTermination()
+    for _ in range(2):
+        clock.coalesce(1).write.mode("append").parquet(landing)
+        messages.start_retention_messages(spark, landing, sink, ckpt).awaitTermination()
+    known = {}
+    for r in cleaning.clean_transactions(lines).collect():
+        times = known.setdefault(r.customer_id, {})
+        times[r.invoice_ts] = min(r.loaded_at, times.get(r.invoice_ts, r.loaded_at))
+    expect = []
+    for buyer, times in known.items():
+        for time in times:
+            for name, days in (("welcome_back", 45), ("we_miss_you", 60)):
+                due = time + timedelta(days=days)
+                landed = [t for t, at in times.items() if at <= due]
+                if time in landed and (len(landed) == 1 if name == "welcome_back" else time == max(landed)):
+                    expect.append((name, buyer, time, due))
+    got = [tuple(r) for r in spark.read.parquet(sink).collect()]
+    assert sorted(got) == sorted(expect)
+    assert {m[0] for m in got} == {"welcome_back", "we_miss_you"}

@@ -85,3 +85,19 @@ def test_compared_models_share_a_holdout_and_the_boosted_one_is_saved(spark, dat
     assert got["boosted"]["recall"] == pytest.approx(hits / churned if churned else 0)
     assert got["boosted"]["precision"] == pytest.approx(hits / found if found else 0)
     assert all(0 <= r[c] <= 1 for r in got.values() for c in ("accuracy", "recall", "precision"))
+
+
+def test_tuning_compares_settings_on_even_folds(spark, data_root, tmp_dir):
+    split = churn.notebook_split(churn.clean_lines(spark, f"{data_root}/sf0.001"))
+    train = split.where("not is_test")
+    sizes = [r["count"] for r in sampling.with_folds(train, 3).groupBy("fold").count().collect()]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1 and sum(sizes) == train.count()
+    rows = churn.tune_boosted(split, f"{tmp_dir}/best", [(2, 0.3, 2), (1, 0.3, 2), (1, 0.05, 1)]).collect()
+    best = [r for r in rows if r["chosen"]]
+    assert len(rows) == 3 and len(best) == 1
+    order = lambda r: (-r["recall"], -r["precision"], r["rounds"], r["depth"], r["learning_rate"])
+    assert best == [min(rows, key=order)]
+    saved = sinks.load_model(f"{tmp_dir}/best")
+    assert len(saved.stages[-1].trees) == best[0]["rounds"]
+    scores = spark.read.parquet(f"{tmp_dir}/best/test_scores").first()
+    assert scores["test_rows"] == split.count() - train.count()
