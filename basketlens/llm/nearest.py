@@ -78,7 +78,7 @@ class CollisionIndex:
         return np.flatnonzero(found)
 
 
-def _search(k: int):
+def _search(k: int, share: float):
     def run(cell: pa.Table) -> pa.Table:
         is_query = cell["is_query"].to_numpy()
         dims = len(cell["vector"][0])
@@ -96,7 +96,7 @@ def _search(k: int):
                 for rows, longest, index in indexes:
                     if len(found) == k and scores[-1] > longest * np.linalg.norm(query) * (1 + 1e-9):
                         break
-                    more = rows[index.candidates(query, int(PER_NEIGHBOUR * k + SHARE * len(rows)) + 1)]
+                    more = rows[index.candidates(query, int(PER_NEIGHBOUR * k + share * len(rows)) + 1)]
                     more = more[base_ids[more] != query_id]
                     found, scores = np.append(found, more), np.append(scores, base[more] @ query)
                     best = np.lexsort((base_ids[found], -scores))[:k]
@@ -108,9 +108,14 @@ def _search(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = BLOCK_VECTORS) -> DataFrame:
+def nearest(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = BLOCK_VECTORS, share: float = SHARE
+) -> DataFrame:
     """The ``k`` vectors of largest inner product for each query.
 
+    ``share`` of an index, at least, is verified for each query.  With 1 every
+    vector is, and the result is exact.
+
     Both inputs have ``vec_id`` and ``embedding``.  A query is not its own
     neighbour.  Null and zero vectors and those that hold a null or non-finite
     component take no part, vectors are compared with those of their own
@@ -141,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = BL
     return (
         cells.withColumn("dims", F.size("vector"))
         .groupBy("row", "column", "dims")
-        .applyInArrow(_search(k), _RESULT)
+        .applyInArrow(_search(k, share), _RESULT)
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

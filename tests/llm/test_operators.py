@@ -112,6 +112,18 @@ def test_nearest(spark):
     assert hits >= 0.9 * 300
 
 
+def test_nearest_is_exact_when_all_vectors_are_verified(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.standard_normal((1500, 40)) * np.exp(draw.standard_normal(1500))[:, None]
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(data, data.where("vec_id % 50 = 0"), 10, block=600, share=1).collect()
+    found = {(r.query_id, r.rank): r.vec_id for r in got}
+    for q in range(0, 1500, 50):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        assert [found[q, i] for i in range(1, 11)] == np.argsort(-scores)[:10].tolist()
+
+
 @pytest.mark.parametrize("lengths", ["one long", "spread"])
 def test_nearest_among_unequal_lengths(spark, lengths):
     draw = np.random.default_rng(2)
