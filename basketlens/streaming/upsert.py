@@ -51,14 +51,16 @@ def stored_rfm(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def landing_months(lines: DataFrame) -> list[str]:
     """Calendar months of ``loaded_at`` present in ``lines``, in order (a short list)."""
-    rows = lines.select(F.date_format("loaded_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
+    days = lines.select(F.col("loaded_at").cast("date").alias("day")).distinct()
+    rows = days.select(F.date_format("day", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
     return [r["m"] for r in rows if r["m"] is not None]
 
 
-def landed_in(month: str) -> Column:
-    """Whether a line landed in a month (yyyy-MM), as a range that scans can skip by."""
-    start = F.lit(f"{month}-01 00:00:00").cast("timestamp_ntz")
-    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.make_ym_interval(F.lit(0), F.lit(1)))
+def landed_in(month: str, last: str | None = None) -> Column:
+    """Whether a line landed in a month (yyyy-MM), or from it to the month ``last``,
+    as a range that scans can skip by."""
+    start, end = (F.lit(f"{m}-01 00:00:00").cast("timestamp_ntz") for m in (month, last or month))
+    return (F.col("loaded_at") >= start) & (F.col("loaded_at") < end + F.make_ym_interval(F.lit(0), F.lit(1)))
 
 
 # DuckDB statement of the table after all batches (a full recompute).
