@@ -3,6 +3,8 @@ they buy second, and which sales were undone by returns."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from basketlens.operators.anchors import latest
 from basketlens.operators.cleaning import clean_transactions
 
 OFFERS = 5
+#: One-time buyers and offered products are matched in parts: buyers of about so
+#: many customers with so many parts of the products.
+CUSTOMERS_AT_ONCE = 250_000
+PRODUCT_PARTS = 16
 
 
 def repurchase_curve(clean: DataFrame) -> DataFrame:
@@ -82,14 +88,18 @@ def second_purchase_offers(clean: DataFrame, offers: int = OFFERS) -> DataFrame:
         .join(starters, "bought")
         .select("bought", "stock_code", (F.col("both") / F.col("starters")).alias("share"))
     )
-    recipients = buyers.where(F.col("second").isNull()).select(
-        "customer_id", F.size("first").alias("products"), F.explode("first").alias("bought")
-    )
+    recipients = buyers.where(F.col("second").isNull() & (F.size("first") > 0)).select("customer_id", "first")
+    # Every part of the recipients meets every part of the products on offer, so a
+    # task holds the shares of one part of the products, and passes on a few offers.
+    parts = clean.select(F.ceil((F.approx_count_distinct("customer_id") + 1) / CUSTOMERS_AT_ONCE).cast("int")).scalar()
+    part_of = lambda key, parts: F.pmod(F.xxhash64(key), parts).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
+    baskets = recipients.select("*", part_of("customer_id", parts).alias("buyers"), every(F.lit(PRODUCT_PARTS)).alias("products"))
+    on_offer = shares.select("*", every(parts).alias("buyers"), part_of("stock_code", F.lit(PRODUCT_PARTS)).alias("products"))
     scores = (
-        recipients.join(shares, "bought")
-        .groupBy("customer_id", "stock_code")
-        .agg(F.round(F.sum("share") / F.first("products"), 9).alias("score"))
-        .where(F.col("score") > 0)
+        baskets.groupBy("buyers", "products")
+        .cogroup(on_offer.groupBy("buyers", "products"))
+        .applyInPandas(lambda b, s: _best_offers(b, s, offers), "customer_id string, stock_code string, score double")
     )
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (
@@ -99,6 +109,29 @@ def second_purchase_offers(clean: DataFrame, offers: int = OFFERS) -> DataFrame:
     )
 
 
+def _best_offers(baskets: pd.DataFrame, shares: pd.DataFrame, offers: int) -> pd.DataFrame:
+    """The ``offers`` best products of ``shares`` for each basket, by mean share."""
+    shares = shares.sort_values("bought", kind="stable")
+    column, codes = pd.factorize(shares["stock_code"], sort=True)
+    share = shares["share"].to_numpy()
+    product, bought = pd.factorize(shares["bought"])
+    start = np.searchsorted(product, np.arange(len(bought)))
+    of_product = dict(zip(bought, map(slice, start, [*start[1:], len(shares)])))
+    found = []
+    for customer, basket in zip(baskets["customer_id"], baskets["first"]):
+        known = [of_product[code] for code in sorted(basket) if code in of_product]
+        if not known:
+            continue
+        total = np.bincount(np.concatenate([column[k] for k in known]), np.concatenate([share[k] for k in known]), len(codes))
+        # Whole billionths, halves upwards; the last term makes up for binary fractions.
+        score = np.floor(total / len(basket) * 1e9 + (0.5 + 1e-6))
+        least = np.partition(score, -offers)[-offers] if len(score) > offers else 0
+        some = np.flatnonzero((score >= least) & (score > 0))
+        some = some[np.argsort(-score[some], kind="stable")][:offers]
+        found += [(customer, codes[i], score[i] / 1e9) for i in some]
+    return pd.DataFrame(found, columns=["customer_id", "stock_code", "score"])
+
+
 def net_sales(raw: DataFrame) -> DataFrame:
     """Clean lines with the units that later returns cancelled.
 

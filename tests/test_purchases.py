@@ -66,6 +66,18 @@ def test_offers_leave_out_services(spark):
     assert list(map(tuple, got.collect())) == [("3", 1, "2B", 0.25)]
 
 
+def test_buyers_do_not_meet_every_product_in_rows(spark):
+    """Pairs of buyers and products on offer are scored inside tasks, not as rows of a join."""
+    day = lambda n: datetime(2010, 1, n)
+    rows = [_line(1.0, day(1), 1, f"1{i}") for i in range(3)] + [_line(1.0, day(2), 1, f"2{i:02d}") for i in range(60)]
+    rows += [_line(2.0 + c, day(1), 1, f"1{i}") for c in range(30) for i in range(3)]
+    offers = purchases.second_purchase_offers(clean_transactions(spark.createDataFrame(rows, RETAIL_LINES_SCHEMA)))
+    got = sorted((int(r.customer_id), r["rank"], r.stock_code, r.score) for r in offers.collect())
+    assert got == [(2 + c, i + 1, f"2{i:02d}", 1.0) for c in range(30) for i in range(5)]
+    plan = offers._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and plan.count("Join Inner") == 1  # shares with their starters
+
+
 PARAMS = np.array([0.8, 20.0, 1.2, 3.0])
 
 
