@@ -4,11 +4,11 @@ A purchase makes ``welcome_back`` due after 45 days, if it is the buyer's only
 one, and ``we_miss_you`` after 60, if it is the latest.  What had landed by the
 due time decides; lines that land later withdraw nothing.
 
-The landing time is the stream's clock (its watermark).  Spark keeps the recent
-purchases of each buyer as state and wakes a buyer when the clock has passed its
-next due time, so messages need no further line of that buyer.  Purchases too old
-to be due are merged into the latest of them, which bounds the state by the
-purchases of 60 days.  State, clock and sink are committed with each batch, so a
+The landing time is the stream's clock (its watermark).  Buyers are dealt into
+groups; Spark keeps the recent purchases of each group as state and wakes it when
+the clock has passed its next due time, so messages need no further line of a
+buyer.  A buyer's purchases too old to be due are merged into the latest of them,
+which bounds the state by the buyers and the purchases of 60 days.  State, clock and sink are committed with each batch, so a
 restarted stream loses no message and sends none twice.
 """
 
@@ -29,6 +29,8 @@ from basketlens.operators.retention import SILENT_DAYS, WELCOME_BACK_DAYS
 from basketlens.streaming.clean_stream import landing_stream
 
 DAY = 86_400_000_000  # microseconds
+#: Groups of buyers; each is followed in one go, which costs far less than each buyer alone.
+BUYER_GROUPS = 1024
 
 
 def _instant(wall_clock: str) -> Column:
@@ -42,49 +44,66 @@ def _wall_clock(micros: Column) -> Column:
     return epoch + F.make_dt_interval(secs=(micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
 
 
-def due_messages(times: np.ndarray, landed: np.ndarray, since: int, now: int) -> list[tuple[str, int, int]]:
+def due_messages(
+    buyers: np.ndarray, times: np.ndarray, landed: np.ndarray, since: int, now: int
+) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """Messages due at or after ``since`` and before ``now``, in microseconds:
-    name, purchase time and due time.  ``times`` are distinct."""
-    order = np.argsort(landed, kind="stable")
-    newest = np.maximum.accumulate(times[order]) if len(times) else times
+    name, places of the purchases and due times.  ``buyers`` are numbers from 0;
+    a buyer's ``times`` are distinct."""
     found = []
+    _, by_time = np.unique(times, return_inverse=True)
     for name, days in (("welcome_back", WELCOME_BACK_DAYS), ("we_miss_you", SILENT_DAYS)):
         due = times + days * DAY
         asked = np.flatnonzero((due >= since) & (due < now) & (landed <= due))
-        known = np.searchsorted(landed[order], due[asked], "right")
-        sent = known == 1 if name == "welcome_back" else newest[known - 1] == times[asked]
-        found += [(name, int(times[i]), int(due[i])) for i in asked[sent]]
+        # Moments become small numbers, so that one number orders buyer and moment.
+        moments, place = np.unique(np.concatenate([landed, due[asked]]), return_inverse=True)
+        arrival = buyers * len(moments) + place[: len(times)]
+        order = np.argsort(arrival, kind="stable")
+        newest = np.maximum.accumulate((buyers * len(times) + by_time)[order])
+        known = np.searchsorted(arrival[order], buyers[asked] * len(moments) + place[len(times) :], "right")
+        if name == "welcome_back":
+            sent = known - np.searchsorted(buyers[order], buyers[asked]) == 1
+        else:
+            sent = newest[known - 1] == (buyers * len(times) + by_time)[asked]
+        found.append((name, asked[sent], due[asked[sent]]))
     return found
 
 
-def _follow_buyer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_landings(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(parts).groupby(["customer_id", "purchase"], as_index=False, sort=False)["landed_us"].min()
+
+
+def _follow_buyers(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     clock = max(state.getCurrentWatermarkMs(), 0)
     now = 1000 * clock
-    times, landed, since = state.get if state.exists else ([], [], 0)
-    known = dict(zip(times, landed))
+    names, times, landed, since = state.get if state.exists else ([], [], [], 0)
+    parts = [pd.DataFrame({"customer_id": np.array(names, object), "purchase": np.array(times, np.int64), "landed_us": np.array(landed, np.int64)})]
     if not state.hasTimedOut:
-        for rows in batches:
-            for time, first in rows.groupby("purchase")["landed_us"].min().items():
-                known[int(time)] = min(int(first), known.get(int(time), int(first)))
-    times, landed = np.array(list(known), np.int64), np.array(list(known.values()), np.int64)
-    messages = due_messages(times, landed, since, now)
+        parts += [_first_landings([rows[["customer_id", "purchase", "landed_us"]]]) for rows in batches]
+    known = _first_landings(parts)
+    buyers, names = pd.factorize(known["customer_id"])
+    times, landed = known["purchase"].to_numpy(), known["landed_us"].to_numpy()
+    messages = due_messages(buyers, times, landed, since, now)
 
     past = (times + SILENT_DAYS * DAY < now) & (landed <= now)
-    keep = ~past | (times == times[past].max(initial=np.iinfo(np.int64).min))
-    times, landed = times[keep], landed[keep]
-    state.update((times.tolist(), landed.tolist(), now))
+    latest = np.full(len(names), np.iinfo(np.int64).min)
+    np.maximum.at(latest, buyers[past], times[past])
+    keep = ~past | (times == latest[buyers])
+    buyers, times, landed = buyers[keep], times[keep], landed[keep]
+    state.update((names[buyers].tolist(), times.tolist(), landed.tolist(), now))
     due = np.concatenate([times + days * DAY for days in (WELCOME_BACK_DAYS, SILENT_DAYS)])
     ahead = due[due >= now]
     if len(ahead):
         state.setTimeoutTimestamp(max(int(ahead.min()) // 1000, clock + 1))
-    yield pd.DataFrame(
-        {
-            "message": [m[0] for m in messages],
-            "customer_id": key[0],
-            "purchase": np.array([m[1] for m in messages], np.int64),
-            "due": np.array([m[2] for m in messages], np.int64),
-        }
-    )
+    for name, sent, due in messages:
+        yield pd.DataFrame(
+            {
+                "message": name,
+                "customer_id": known["customer_id"].to_numpy()[sent],
+                "purchase": known["purchase"].to_numpy()[sent],
+                "due": due,
+            }
+        )
 
 
 def retention_messages(lines: DataFrame, late_by: str = "1 day") -> DataFrame:
@@ -106,10 +125,10 @@ def retention_messages(lines: DataFrame, late_by: str = "1 day") -> DataFrame:
             "landed",
         )
     )
-    sent = purchases.groupBy("customer_id").applyInPandasWithState(
-        _follow_buyer,
+    sent = purchases.withColumn("buyers", F.pmod(F.xxhash64("customer_id"), F.lit(BUYER_GROUPS))).groupBy("buyers").applyInPandasWithState(
+        _follow_buyers,
         "message string, customer_id string, purchase long, due long",
-        "times array<long>, landed array<long>, since long",
+        "names array<string>, times array<long>, landed array<long>, since long",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )

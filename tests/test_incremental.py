@@ -6,6 +6,7 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,12 @@ def test_messages_are_sent_once_whatever_the_batches(spark, tmp_dir, files):
     got = [tuple(r) for r in spark.read.parquet(sink).collect()]
     assert sorted(got) == sorted(expect)
     assert {m[0] for m in got} == {"welcome_back", "we_miss_you"}
+
+
+def test_messages_of_many_buyers_are_found_in_one_go():
+    """Ten made-up buyers bought on day 0, the even ones again on day 50."""
+    day = messages.DAY
+    buyers = np.array([*range(10), *range(0, 10, 2)])
+    times = np.array([0] * 10 + [50 * day] * 5)
+    found = {name: sorted(places.tolist()) for name, places, _ in messages.due_messages(buyers, times, times + 1, 0, 61 * day)}
+    assert found == {"welcome_back": list(range(10)), "we_miss_you": [1, 3, 5, 7, 9]}
