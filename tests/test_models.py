@@ -101,3 +101,18 @@ def test_tuning_compares_settings_on_even_folds(spark, data_root, tmp_dir):
     assert len(saved.stages[-1].trees) == best[0]["rounds"]
     scores = spark.read.parquet(f"{tmp_dir}/best/test_scores").first()
     assert scores["test_rows"] == split.count() - train.count()
+
+
+def test_first_rounds_equal_a_shorter_fit(spark):
+    split = _planted(spark, 300)
+    fitted = lambda rounds: fit_boosted(split, params=churn_models.TUNED_BOOSTED_PARAMS | {"rounds": rounds, "max_depth": 2})
+    scores = lambda model: {r["customer_id"]: r["probability"] for r in holdout_predictions(model, split).collect()}
+    assert scores(churn_models.first_rounds(fitted(5), 3)) == pytest.approx(scores(fitted(3)), abs=1e-12)
+
+
+def test_settings_that_differ_in_rounds_share_their_fits(spark, tmp_dir, monkeypatch):
+    fits = []
+    fit = churn.fit_boosted
+    monkeypatch.setattr(churn, "fit_boosted", lambda *a, **b: fits.append(b["params"]["rounds"]) or fit(*a, **b))
+    churn.tune_boosted(_planted(spark, 200), f"{tmp_dir}/best", [(1, 0.3, 2), (2, 0.3, 2)])
+    assert fits[:3] == [2, 2, 2] and len(fits) == 4
